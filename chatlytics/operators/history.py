@@ -135,12 +135,13 @@ def _as_text(name: str, dtype: str) -> Column:
     return F.col(name).cast("string") if dtype != "struct" else F.to_json(F.col(name))
 
 
-def conform_history(records: DataFrame) -> DataFrame:
+def conform_history(records: DataFrame, keep: tuple = ()) -> DataFrame:
     """Fit records to the archive's fixed columns and types.
 
     Same-named scalars are cast to the archive type, flags stored as text
     become 'true'/'false', nested values become JSON text (NULL stays NULL),
-    ``replies`` is the reply count, and missing columns are NULL.
+    ``replies`` is the reply count, and missing columns are NULL.  Columns
+    named in ``keep`` (such as ``fetched_at``) are carried along unchanged.
     """
     present = {f.name: f.dataType for f in records.schema.fields}
     out = []
@@ -155,7 +156,7 @@ def conform_history(records: DataFrame) -> DataFrame:
             out.append(F.to_json(F.col(name)).alias(name))
         else:
             out.append(F.col(name).cast(dtype).alias(name))
-    return records.select(*out)
+    return records.select(*out, *keep)
 
 
 def reaction_counts(records: DataFrame) -> DataFrame:
