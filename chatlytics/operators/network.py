@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, write_counted
 from .common import top_k_per_group
 from .history import is_channel_forward, latest_per_message
 
@@ -98,24 +98,28 @@ def discover_channels(sources: DataFrame, catalog: DataFrame, denied: DataFrame,
     only learns whether the next frontier is empty.
     """
     spark = sources.sparkSession
-    ok = cut_lineage(eligible_channels(catalog, denied), "eligible")
+    ok = eligible_channels(catalog, denied).persist()
     edges = cut_lineage(sources.select("channel_id", "from_channel_id")
                         .join(ok.withColumnRenamed("channel_id", "from_channel_id"),
                               "from_channel_id", "left_semi"), "edges")
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "channel_id bigint")
-    frontier = cut_lineage(seed_df.join(ok, "channel_id", "left_semi").distinct()
-                           .withColumn("distance", F.lit(0)), "frontier")
-    visited = frontier
+    path, m = write_counted(seed_df.join(ok, "channel_id", "left_semi").distinct()
+                            .withColumn("distance", F.lit(0)), "frontier")
+    paths, rows = [path], m["rows"]
+    frontier = spark.read.parquet(path)
     d = 0
-    while (max_distance is None or d < max_distance) and frontier.take(1):
+    while (max_distance is None or d < max_distance) and rows:
         d += 1
+        visited = spark.read.parquet(*paths).select("channel_id")
         step = (frontier.join(edges, "channel_id")
                 .select(F.col("from_channel_id").alias("channel_id")).distinct()
                 .join(visited, "channel_id", "left_anti")
                 .withColumn("distance", F.lit(d)))
-        frontier = cut_lineage(step, "frontier")
-        visited = cut_lineage(visited.unionByName(frontier), "visited")
-    return visited.select("channel_id", F.col("distance").cast("int"))
+        path, m = write_counted(step, "frontier")
+        paths.append(path)
+        frontier, rows = spark.read.parquet(path), m["rows"]
+    ok.unpersist()
+    return spark.read.parquet(*paths).select("channel_id", F.col("distance").cast("int"))
 
 
 def reach_by_distance(visited: DataFrame) -> DataFrame:

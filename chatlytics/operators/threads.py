@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import text_value
-from ..session import cut_lineage
+from ..session import write_counted
 from .common import DEFAULT_CUTOFF, ntz, top_k_per_group
 
 MESSAGE_KEY = ["chat_id", "id"]
@@ -79,10 +79,11 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
                      F.when(F.col("is_root"), F.col("id")).alias("nr"),
                      F.when(F.col("is_root"), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
                      F.when(F.col("is_root").isNull(), F.col("parent")).alias("jump"))
-             .where(F.col("nr").isNotNull() | F.col("jump").isNotNull())
-             .repartition("chat_id", "id"))
-    state = cut_lineage(state)
-    pending = state.where(F.col("nr").isNull()).count()
+             .where(F.col("nr").isNotNull() | F.col("jump").isNotNull()))
+    spark = nodes.sparkSession
+    unresolved = F.count_if(F.col("nr").isNull())
+    path, m = write_counted(state, "nearest", pending=unresolved)
+    state, pending = spark.read.parquet(path), m["pending"]
     while pending:
         look = state.select("chat_id", F.col("id").alias("jump"), F.col("nr").alias("l_nr"),
                             F.col("dist").alias("l_dist"), F.col("jump").alias("l_jump"))
@@ -92,12 +93,12 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
                          F.col("l_nr").alias("nr"),
                          (F.col("dist") + F.col("l_dist")).alias("dist"),
                          F.when(F.col("l_nr").isNull(), F.col("l_jump")).alias("jump")))
-        state = cut_lineage(
-            state.where(F.col("nr").isNotNull()).unionByName(moved).repartition("chat_id", "id"))
-        still = state.where(F.col("nr").isNull()).count()
-        if still == pending:
+        path, m = write_counted(state.where(F.col("nr").isNotNull()).unionByName(moved),
+                                "nearest", pending=unresolved)
+        state = spark.read.parquet(path)
+        if m["pending"] == pending:
             break
-        pending = still
+        pending = m["pending"]
     return state.where(F.col("nr").isNotNull()).select("chat_id", "id", "nr", "dist")
 
 
@@ -114,25 +115,29 @@ def root_closure(nodes: DataFrame, roots: DataFrame, nearest: DataFrame) -> Data
           .where(F.col("nr") != F.col("id"))
           .select("chat_id", F.col("id").alias("r"), F.col("nr").alias("a"),
                   (F.col("dist") + 1).alias("cd")))
-    up = cut_lineage(up)
-    closure = up
-    frontier = up
-    while frontier.count():
+    spark = up.sparkSession
+    path, m = write_counted(up, "closure")
+    paths = [path]
+    up = spark.read.parquet(path)
+    frontier, rows = up, m["rows"]
+    while rows:
         step = (frontier.alias("f")
                 .join(up.alias("u"), (F.col("f.chat_id") == F.col("u.chat_id"))
                       & (F.col("f.a") == F.col("u.r")))
                 .select(F.col("f.chat_id").alias("chat_id"), F.col("f.r").alias("r"),
                         F.col("u.a").alias("a"), (F.col("f.cd") + F.col("u.cd")).alias("cd"))
                 .where(F.col("a") != F.col("r"))
-                .join(closure, ["chat_id", "r", "a"], "left_anti"))
-        frontier = cut_lineage(step)
-        closure = cut_lineage(closure.unionByName(frontier))
-    return closure
+                .join(spark.read.parquet(*paths).select("chat_id", "r", "a"),
+                      ["chat_id", "r", "a"], "left_anti"))
+        path, m = write_counted(step, "closure")
+        paths.append(path)
+        frontier, rows = spark.read.parquet(path), m["rows"]
+    return spark.read.parquet(*paths)
 
 
 def thread_membership(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """(chat_id, root, id, depth) for every root and every message below it."""
-    nodes = cut_lineage(nodes.select("chat_id", "id", "parent"))
+    nodes = nodes.select("chat_id", "id", "parent").persist()
     roots = roots.select("chat_id", "id")
     nearest = nearest_roots(nodes, roots)
     closure = root_closure(nodes, roots, nearest)

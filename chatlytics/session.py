@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -72,6 +73,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_round(df: DataFrame, name: str = "round") -> str:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root; return the path."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return path
+
+
+def write_counted(df: DataFrame, name: str, **counts) -> tuple[str, dict]:
+    """Write ``df`` like :func:`write_round` and return aggregate metrics of
+    the written rows, observed during the same job (no second pass).
+
+    ``counts`` maps a metric name to an aggregate column, e.g.
+    ``pending=F.count_if(F.col("nr").isNull())``.
+    """
+    obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    metrics = {k: v.alias(k) for k, v in counts.items()} or {"rows": F.count(F.lit(1)).alias("rows")}
+    observed = df.observe(obs, *metrics.values())
+    path = scratch_path(df.sparkSession, name)
+    observed.write.parquet(path)
+    return path, obs.get
+
+
 def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
     """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -80,10 +103,7 @@ def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
     table (rather than ``Dataset.checkpoint``) also gives the next round a
     plain file scan with fresh statistics and prunable columns.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_round(df, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
