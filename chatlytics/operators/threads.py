@@ -69,37 +69,51 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     end at a missing parent, or loop without a root, give no row.
 
     Pointer doubling: an unresolved node jumps to its pointer's pointer each
-    round, doubling the distance it covers.  Any chain of length L resolves by
-    round ceil(log2 L), and every round resolves at least one node until only
-    root-less cycles are left, so a round without progress ends the loop.
+    round, doubling the distance it covers, so a chain of length L resolves
+    by round ceil(log2 L).  Each round writes only the nodes still unresolved;
+    resolved nodes are written once, into that round's ``done=true`` folder.
+    A node whose pointer comes back to itself sits on a root-less cycle and is
+    dropped; every round resolves at least one node until only such cycles
+    are left, so a round without progress ends the loop.
     """
+    spark = nodes.sparkSession
     is_root = roots.select("chat_id", "id", F.lit(True).alias("is_root"))
     state = (nodes.join(is_root, MESSAGE_KEY, "left")
              .select("chat_id", "id",
                      F.when(F.col("is_root"), F.col("id")).alias("nr"),
                      F.when(F.col("is_root"), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-                     F.when(F.col("is_root").isNull(), F.col("parent")).alias("jump"))
-             .where(F.col("nr").isNotNull() | F.col("jump").isNotNull()))
-    spark = nodes.sparkSession
-    unresolved = F.count_if(F.col("nr").isNull())
-    path, m = write_counted(state, "nearest", pending=unresolved)
-    state, pending = spark.read.parquet(path), m["pending"]
+                     F.when(F.col("is_root").isNull(), F.col("parent")).alias("jump")))
+    done = F.col("nr").isNotNull()
+    live = done | (F.col("jump").isNotNull() & (F.col("jump") != F.col("id")))
+    metrics = {"pending": F.count_if(~done), "resolved": F.count_if(done)}
+
+    def write(df):
+        path, m = write_counted(df.where(live).withColumn("done", done), "nearest",
+                                partition_by="done", **metrics)
+        return f"{path}/done=true", f"{path}/done=false", m
+
+    resolved_path, pending_path, m = write(state)
+    resolved = [resolved_path] if m["resolved"] else []
+    pending = m["pending"]
     while pending:
-        look = state.select("chat_id", F.col("id").alias("jump"), F.col("nr").alias("l_nr"),
-                            F.col("dist").alias("l_dist"), F.col("jump").alias("l_jump"))
-        moved = (state.where(F.col("nr").isNull()).drop("nr")
-                 .join(look, ["chat_id", "jump"], "inner")
+        todo = spark.read.parquet(pending_path)
+        look = (spark.read.parquet(*resolved, pending_path) if resolved else todo).select(
+            "chat_id", F.col("id").alias("jump"), F.col("nr").alias("l_nr"),
+            F.col("dist").alias("l_dist"), F.col("jump").alias("l_jump"))
+        moved = (todo.drop("nr").join(look, ["chat_id", "jump"], "inner")
                  .select("chat_id", "id",
                          F.col("l_nr").alias("nr"),
                          (F.col("dist") + F.col("l_dist")).alias("dist"),
                          F.when(F.col("l_nr").isNull(), F.col("l_jump")).alias("jump")))
-        path, m = write_counted(state.where(F.col("nr").isNotNull()).unionByName(moved),
-                                "nearest", pending=unresolved)
-        state = spark.read.parquet(path)
-        if m["pending"] == pending:
+        resolved_path, pending_path, m = write(moved)
+        if m["resolved"]:
+            resolved.append(resolved_path)
+        if m["pending"] == pending and not m["resolved"]:
             break
         pending = m["pending"]
-    return state.where(F.col("nr").isNotNull()).select("chat_id", "id", "nr", "dist")
+    if not resolved:
+        return spark.createDataFrame([], "chat_id bigint, id bigint, nr bigint, dist int")
+    return spark.read.parquet(*resolved).select("chat_id", "id", "nr", "dist")
 
 
 def root_closure(nodes: DataFrame, roots: DataFrame, nearest: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def archive_view(spark: SparkSession, archive: str) -> DataFrame:
             .select(*H.KEY, "r.*"))
 
 
-def archive_records(records: DataFrame, store: str) -> DataFrame:
-    """Quarantine broken records and append earlier-or-new messages to the archive."""
+def archive_records(records: DataFrame, store: str) -> str:
+    """Quarantine broken records and append earlier-or-new messages to the
+    archive; return the archive's path."""
     spark = records.sparkSession
     valid, broken = H.quarantine(records)
     append_new(broken.withColumn("record_hash", record_hash()), f"{store}/quarantine",
@@ -63,28 +64,31 @@ def archive_records(records: DataFrame, store: str) -> DataFrame:
     (fresh.repartition("channel_id").sortWithinPartitions("channel_id", "id")
      .write.mode("append").partitionBy("channel_id").parquet(path))
     fresh.unpersist()
-    return archive_view(spark, path)
+    return path
 
 
 def archive_ingest(records: DataFrame, catalog: DataFrame, registry: DataFrame, store: str,
                    run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Archive records, register new channels and advance checkpoints."""
     spark = records.sparkSession
-    archive = archive_records(records, store)
-    channels = archive.select("channel_id").distinct()
+    path = archive_records(records, store)
+    # Channel bookkeeping needs only the keys: two pruned columns, one aggregate.
+    marks = (spark.read.parquet(path).groupBy("channel_id")
+             .agg((F.max("id") + 1).alias("max_offset")).persist())
+    channels = marks.select("channel_id")
     registered = registry.select("channel_id").unionByName(
         read_or_empty(spark, f"{store}/registrations", "channel_id bigint").select("channel_id"))
     append_new(R.register_channels(channels, registered, catalog, run_ts),
                f"{store}/registrations", ["channel_id"])
     latest = R.latest_checkpoints(registry.unionByName(
         read_or_empty(spark, f"{store}/crawl_checkpoints", REGISTRY_SCHEMA)))
-    nxt = (archive.groupBy("channel_id").agg((F.max("id") + 1).alias("max_offset"))
-           .join(catalog.select("channel_id", "title"), "channel_id", "left")
+    nxt = (marks.join(catalog.select("channel_id", "title"), "channel_id", "left")
            .join(latest.select("channel_id", "name"), "channel_id", "left")
            .select("channel_id", F.coalesce("title", "name").alias("name"),
                    R.run_timestamp(run_ts).alias("last_download_date"), "max_offset"))
     append_new(nxt, f"{store}/crawl_checkpoints", ["channel_id", "max_offset"])
-    return archive.select("channel_id", "id", "date", "message", "fetched_at")
+    marks.unpersist()
+    return archive_view(spark, path).select("channel_id", "id", "date", "message", "fetched_at")
 
 
 def archive_ingest_job(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,

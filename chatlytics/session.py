@@ -80,7 +80,8 @@ def write_round(df: DataFrame, name: str = "round") -> str:
     return path
 
 
-def write_counted(df: DataFrame, name: str, **counts) -> tuple[str, dict]:
+def write_counted(df: DataFrame, name: str, partition_by: str | None = None,
+                  **counts) -> tuple[str, dict]:
     """Write ``df`` like :func:`write_round` and return aggregate metrics of
     the written rows, observed during the same job (no second pass).
 
@@ -91,7 +92,10 @@ def write_counted(df: DataFrame, name: str, **counts) -> tuple[str, dict]:
     metrics = {k: v.alias(k) for k, v in counts.items()} or {"rows": F.count(F.lit(1)).alias("rows")}
     observed = df.observe(obs, *metrics.values())
     path = scratch_path(df.sparkSession, name)
-    observed.write.parquet(path)
+    writer = observed.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path, obs.get
 
 
