@@ -23,31 +23,49 @@ KEY = ["channel_id", "id"]
 DEFAULT_AS_OF = "2022-07-01 00:00:00"
 
 
-def broken_reason() -> Column:
-    """Why a record cannot be archived, or NULL when it is valid."""
-    return (F.when(F.col("id").isNull(), F.lit("missing_id"))
-            .when(F.col("date").isNull(), F.lit("missing_date"))
-            .when(F.col("_") == "MessageEmpty", F.lit("empty")))
+CORRUPT = "_corrupt_record"
 
 
-def is_valid() -> Column:
-    return (F.col("id").isNotNull() & F.col("date").isNotNull()
-            & (F.col("_") != "MessageEmpty"))
+def broken_reason(records: DataFrame | None = None) -> Column:
+    """Why a record cannot be archived, or NULL when it is valid.
+
+    When ``records`` carries the reader's corrupt-record column, lines that
+    did not parse are broken with reason 'unparsable'.
+    """
+    reason = (F.when(F.col("id").isNull(), F.lit("missing_id"))
+              .when(F.col("date").isNull(), F.lit("missing_date"))
+              .when(F.col("_") == "MessageEmpty", F.lit("empty")))
+    if records is not None and CORRUPT in records.columns:
+        return F.when(F.col(CORRUPT).isNotNull(), F.lit("unparsable")).otherwise(reason)
+    return reason
+
+
+def is_valid(records: DataFrame | None = None) -> Column:
+    ok = (F.col("id").isNotNull() & F.col("date").isNotNull()
+          & F.coalesce(F.col("_") != "MessageEmpty", F.lit(True)))
+    if records is not None and CORRUPT in records.columns:
+        ok = ok & F.col(CORRUPT).isNull()
+    return ok
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    return records.where(is_valid())
+    return records.where(is_valid(records))
 
 
 def quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records into (valid, broken-with-reason); together they hold
     every input record exactly once."""
-    return records.where(is_valid()), records.where(~is_valid()).withColumn("reason", broken_reason())
+    valid = records.where(is_valid(records))
+    broken = records.where(~is_valid(records)).withColumn("reason", broken_reason(records))
+    if CORRUPT in records.columns:
+        valid = valid.drop(CORRUPT)
+    return valid, broken
 
 
 def quarantine_records(records: DataFrame) -> DataFrame:
     """The broken records with their reason (first failing check wins)."""
-    return (records.select("channel_id", "id", "fetched_at", broken_reason().alias("reason"))
+    return (records.select("channel_id", "id", "fetched_at",
+                           broken_reason(records).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

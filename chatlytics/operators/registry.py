@@ -129,3 +129,23 @@ def batch_progress(batched: DataFrame, kept: DataFrame) -> DataFrame:
     return (progress.join(counts, "channel_id", "left")
             .select("channel_id", F.coalesce(F.col("kept"), F.lit(0)).cast("bigint").alias("kept"),
                     "progress"))
+
+
+def process_batches(records: DataFrame, transform=None) -> DataFrame:
+    """Apply a caller's table-to-table ``transform`` to every landed batch.
+
+    All batches are handled in one job: the records carry their batch key
+    (``channel_id``, ``fetch_day``) and the transform must keep those columns
+    and include them in any grouping, so no batch sees another's rows.  The
+    default transform keeps each batch's channel forwards.
+    """
+    return (transform or batch_forwards)(batches(records))
+
+
+def process_batches_pandas(records: DataFrame, fn, schema) -> DataFrame:
+    """Apply a caller's pandas function to the records, Arrow batch by batch.
+
+    ``fn`` takes and returns a pandas DataFrame and must treat rows
+    independently (chunks follow Spark partitions, not landed batches).
+    """
+    return batches(records).mapInPandas(lambda chunks: (fn(pdf) for pdf in chunks), schema)

@@ -7,10 +7,7 @@ under the session's checkpoint root) and return the rows they computed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import history as H
-from ..operators import network as N
 from ..operators import registry as R
 from ..session import scratch_path
 from ..tables import read_table
@@ -70,8 +67,9 @@ def batch_progress(spark: SparkSession, base: str, out: str | None = None) -> Da
     """Forward records of every landed batch, written per batch, and each
     channel's progress by input ids.  Empty batches write nothing."""
     out = out or scratch_path(spark, "batches")
-    batched = R.batches(read_table(spark, base, "api_messages"))
-    kept = R.batch_forwards(batched)
+    records = read_table(spark, base, "api_messages")
+    batched = R.batches(records)
+    kept = R.process_batches(records)
     kept.repartition("channel_id", "fetch_day").write.mode("append").partitionBy("channel_id", "fetch_day").parquet(f"{out}/forwards")
     written = spark.read.parquet(f"{out}/forwards")
     return R.batch_progress(batched, written)
