@@ -61,12 +61,15 @@ def direct_replies(messages: DataFrame, links: DataFrame,
             .select("chat_id", "id", F.col("reply_to_message_id").alias("root")))
 
 
-def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+def nearest_roots(nodes: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For every node, the first root on its parent chain and the distance to it.
 
     ``nodes`` has (chat_id, id, parent); ``roots`` has (chat_id, id).  Returns
-    (chat_id, id, nr, dist) for nodes whose chain reaches a root; chains that
-    end at a missing parent, or loop without a root, give no row.
+    ``(nearest, root_links)``: nearest is (chat_id, id, nr, dist) for nodes
+    whose chain reaches a root (chains that end at a missing parent, or loop
+    without a root, give no row); root_links is (chat_id, id, parent) for the
+    roots that reply to another message, read from the first round's output
+    so that the nodes are scanned only once.
 
     Pointer doubling: an unresolved node jumps to its pointer's pointer each
     round, doubling the distance it covers, so a chain of length L resolves
@@ -82,7 +85,7 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
              .select("chat_id", "id",
                      F.when(F.col("is_root"), F.col("id")).alias("nr"),
                      F.when(F.col("is_root"), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-                     F.when(F.col("is_root").isNull(), F.col("parent")).alias("jump")))
+                     F.col("parent").alias("jump")))
     done = F.col("nr").isNotNull()
     live = done | (F.col("jump").isNotNull() & (F.col("jump") != F.col("id")))
     metrics = {"pending": F.count_if(~done), "resolved": F.count_if(done)}
@@ -94,6 +97,11 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
     resolved_path, pending_path, m = write(state)
     resolved = [resolved_path] if m["resolved"] else []
+    # Round 0 resolves exactly the roots, and keeps their parent in ``jump``;
+    # later rounds never follow a resolved node's jump.
+    root_links = (spark.read.parquet(resolved_path).where(F.col("jump").isNotNull())
+                  .select("chat_id", "id", F.col("jump").alias("parent")) if resolved
+                  else spark.createDataFrame([], "chat_id bigint, id bigint, parent bigint"))
     pending = m["pending"]
     while pending:
         todo = spark.read.parquet(pending_path)
@@ -112,18 +120,19 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
             break
         pending = m["pending"]
     if not resolved:
-        return spark.createDataFrame([], "chat_id bigint, id bigint, nr bigint, dist int")
-    return spark.read.parquet(*resolved).select("chat_id", "id", "nr", "dist")
+        return (spark.createDataFrame([], "chat_id bigint, id bigint, nr bigint, dist int"),
+                root_links)
+    return spark.read.parquet(*resolved).select("chat_id", "id", "nr", "dist"), root_links
 
 
-def root_closure(nodes: DataFrame, roots: DataFrame, nearest: DataFrame) -> DataFrame:
+def root_closure(root_links: DataFrame, nearest: DataFrame) -> DataFrame:
     """(chat_id, r, a, cd): root ``a`` lies ``cd`` links above root ``r``.
 
-    Only roots that reply into another thread contribute, so this iterates over
-    a small table.  A chain stops at the first root already on it.
+    ``root_links`` is (chat_id, id, parent) of roots.  Only roots that reply
+    into another thread contribute, so this iterates over a small table.  A
+    chain stops at the first root already on it.
     """
-    up = (nodes.join(roots.select("chat_id", "id"), MESSAGE_KEY, "left_semi")
-          .where(F.col("parent").isNotNull())
+    up = (root_links
           .join(nearest.select("chat_id", F.col("id").alias("parent"), "nr", "dist"),
                 ["chat_id", "parent"])
           .where(F.col("nr") != F.col("id"))
@@ -151,10 +160,9 @@ def root_closure(nodes: DataFrame, roots: DataFrame, nearest: DataFrame) -> Data
 
 def thread_membership(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """(chat_id, root, id, depth) for every root and every message below it."""
-    nodes = nodes.select("chat_id", "id", "parent").persist()
-    roots = roots.select("chat_id", "id")
-    nearest = nearest_roots(nodes, roots)
-    closure = root_closure(nodes, roots, nearest)
+    nearest, root_links = nearest_roots(nodes.select("chat_id", "id", "parent"),
+                                        roots.select("chat_id", "id"))
+    closure = root_closure(root_links, nearest)
     direct = nearest.select("chat_id", F.col("nr").alias("root"), "id",
                             F.col("dist").alias("depth"))
     outer = (nearest.join(closure.withColumnRenamed("r", "nr"), ["chat_id", "nr"])

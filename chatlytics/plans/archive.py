@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..operators import history as H
 from ..operators import registry as R
 from ..session import scratch_path
+from ..sources.history import append_messages
 from ..storage import append_new, read_or_empty
 from ..tables import read_table
 from .registry import DEFAULT_RUN_TS
@@ -59,11 +60,9 @@ def archive_records(records: DataFrame, store: str) -> str:
     fresh = (rows.join(have, H.KEY, "left")
              .where(F.col("stored_at").isNull() | (F.col("fetched_at") < F.col("stored_at")))
              .drop("stored_at"))
-    fresh = fresh.persist()
-    fresh.count()
-    (fresh.repartition("channel_id").sortWithinPartitions("channel_id", "id")
-     .write.mode("append").partitionBy("channel_id").parquet(path))
-    fresh.unpersist()
+    # The stored files are listed when this write is planned, so the rows it
+    # adds are never read back by the same job.
+    append_messages(fresh, path)
     return path
 
 

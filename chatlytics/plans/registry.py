@@ -70,7 +70,13 @@ def batch_progress(spark: SparkSession, base: str, out: str | None = None) -> Da
     records = read_table(spark, base, "api_messages")
     batched = R.batches(records)
     kept = R.process_batches(records)
-    kept.repartition("channel_id", "fetch_day").write.mode("append").partitionBy("channel_id", "fetch_day").parquet(f"{out}/forwards")
+    # One file per task, sorted by batch key, rather than a folder per
+    # channel and day (millions of tiny folders at a hundred thousand
+    # channels); row-group statistics still prune by day.  No repartition, so
+    # a hot day or channel stays spread over tasks.  A batch that keeps
+    # nothing has no rows and so writes nothing.
+    (kept.sortWithinPartitions("fetch_day", "channel_id", "id")
+     .write.mode("append").parquet(f"{out}/forwards"))
     written = spark.read.parquet(f"{out}/forwards")
     return R.batch_progress(batched, written)
 

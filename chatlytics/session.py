@@ -49,9 +49,10 @@ def get_session(master: str | None = None, app: str = "chatlytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session; when it is unset a new
-    local folder is created and registered, which is only suitable for local
-    runs.
+    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
+    session runs in local mode, a new local folder is created and registered;
+    on a cluster an unset folder is an error, because a folder on one
+    machine's disk is not visible to the executors of another.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
@@ -61,6 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder on storage that every "
+                "executor can reach, e.g. --conf spark.checkpoint.dir=hdfs:///tmp/chatlytics")
         base = tempfile.mkdtemp(prefix="chatlytics-")
         spark.conf.set("spark.checkpoint.dir", base)
     if sc.getCheckpointDir() is None:
