@@ -9,9 +9,10 @@ from .common import DEFAULT_CUTOFF, top_k_per_group
 from .threads import recent_messages
 
 
-def daily_activity(messages: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def daily_activity(messages: DataFrame, cutoff: str = DEFAULT_CUTOFF,
+                   deduplicated: bool = False) -> DataFrame:
     """Messages per (chat_id, calendar day) since the cutoff; empty days have no row."""
-    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "date"])
+    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "date"], deduplicated)
     return (msgs.groupBy("chat_id", F.to_date("date").alias("day"))
             .agg(F.count("*").alias("n")))
 
@@ -24,9 +25,10 @@ def most_active_days(daily: DataFrame, k: int = 50) -> DataFrame:
             .select("chat_id", "rank", "day", "n"))
 
 
-def minute_activity(messages: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def minute_activity(messages: DataFrame, cutoff: str = DEFAULT_CUTOFF,
+                    deduplicated: bool = False) -> DataFrame:
     """Messages per (chat_id, 'HH:MM') across all days since the cutoff."""
-    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "date"])
+    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "date"], deduplicated)
     return (msgs.groupBy("chat_id", F.date_format("date", "HH:mm").alias("minute"))
             .agg(F.count("*").alias("n")))
 

@@ -25,22 +25,26 @@ MESSAGE_KEY = ["chat_id", "id"]
 
 
 def recent_messages(messages: DataFrame, cutoff: str = DEFAULT_CUTOFF,
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None,
+                    deduplicated: bool = False) -> DataFrame:
     """Messages dated on or after ``cutoff`` (zone-less), one row per (chat_id, id).
 
     The date filter runs before de-duplication so that it reaches the scan;
-    repeated rows are identical copies, so any copy may be kept.
+    repeated rows are identical copies, so any copy may be kept.  De-duplication
+    shuffles the whole table, so a job that runs several reports writes one
+    de-duplicated copy and passes ``deduplicated=True`` to every step.
     """
     df = messages.where(F.col("date") >= ntz(cutoff))
     if columns:
         df = df.select(*columns)
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df if deduplicated else df.dropDuplicates(MESSAGE_KEY)
 
 
-def _roots(messages: DataFrame, links: DataFrame, cutoff: str) -> DataFrame:
+def _roots(messages: DataFrame, links: DataFrame, cutoff: str,
+           deduplicated: bool = False) -> DataFrame:
     candidates = recent_messages(
         messages.where(F.col("sender") == F.col("forwarded_from")), cutoff,
-        ["chat_id", "id", "sender"])
+        ["chat_id", "id", "sender"], deduplicated)
     groups = links.select(F.col("group_chat_id").alias("chat_id"),
                           F.col("channel_name").alias("sender"))
     return candidates.join(groups, ["chat_id", "sender"]).select("chat_id", "id")
@@ -173,11 +177,12 @@ def thread_membership(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def reply_threads(messages: DataFrame, links: DataFrame,
-                  cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+                  cutoff: str = DEFAULT_CUTOFF, deduplicated: bool = False) -> DataFrame:
     """Every root and all its descendants, to any depth, with the depth."""
-    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "reply_to_message_id"])
+    msgs = recent_messages(messages, cutoff, ["chat_id", "id", "reply_to_message_id"],
+                           deduplicated)
     nodes = msgs.select("chat_id", "id", F.col("reply_to_message_id").alias("parent"))
-    return thread_membership(nodes, _roots(messages, links, cutoff))
+    return thread_membership(nodes, _roots(messages, links, cutoff, deduplicated))
 
 
 def thread_sizes(threads: DataFrame) -> DataFrame:
@@ -193,15 +198,15 @@ def most_replied_posts(sizes: DataFrame, link_prefix: str, k: int = 20) -> DataF
 
 
 def thread_text(threads: DataFrame, messages: DataFrame,
-                cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+                cutoff: str = DEFAULT_CUTOFF, deduplicated: bool = False) -> DataFrame:
     """Each thread's size and identifying text: that of the member with the
     smallest (depth, id) among members that have text.
 
     Only a has-text flag travels with the membership rows; the (possibly long)
     text is joined once per thread, for the chosen member alone.
     """
-    texts = recent_messages(messages, cutoff, ["chat_id", "id", "text", "text_parts"]) \
-        .select("chat_id", "id", text_value().alias("text_key"))
+    texts = recent_messages(messages, cutoff, ["chat_id", "id", "text", "text_parts"],
+                            deduplicated).select("chat_id", "id", text_value().alias("text_key"))
     has_text = texts.where(F.col("text_key").isNotNull()).select("chat_id", "id",
                                                                  F.lit(True).alias("has_text"))
     pick = (threads.join(has_text, MESSAGE_KEY, "left")
