@@ -77,8 +77,10 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFr
 
     Pointer doubling: an unresolved node jumps to its pointer's pointer each
     round, doubling the distance it covers, so a chain of length L resolves
-    by round ceil(log2 L).  Each round writes only the nodes still unresolved;
-    resolved nodes are written once, into that round's ``done=true`` folder.
+    by round ceil(log2 L).  The first jump is made in the same job that
+    builds the pointers, so nothing is written before it.  Each round writes
+    only the nodes still unresolved; resolved nodes are written once, into
+    that round's ``done=true`` folder.
     A node whose pointer comes back to itself sits on a root-less cycle and is
     dropped; every round resolves at least one node until only such cycles
     are left, so a round without progress ends the loop.
@@ -99,25 +101,28 @@ def nearest_roots(nodes: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFr
                                 partition_by="done", **metrics)
         return f"{path}/done=true", f"{path}/done=false", m
 
-    resolved_path, pending_path, m = write(state)
+    def jump(todo, look):
+        look = look.select("chat_id", F.col("id").alias("jump"), F.col("nr").alias("l_nr"),
+                           F.col("dist").alias("l_dist"), F.col("jump").alias("l_jump"))
+        return (todo.drop("nr").join(look, ["chat_id", "jump"], "inner")
+                .select("chat_id", "id",
+                        F.col("l_nr").alias("nr"),
+                        (F.col("dist") + F.col("l_dist")).alias("dist"),
+                        F.when(F.col("l_nr").isNull(), F.col("l_jump")).alias("jump")))
+
+    # Roots keep their parent in ``jump``: no round follows a resolved node's
+    # jump, and the closure over nested roots reads it back from here.
+    first = state.where(done).unionByName(jump(state.where(~done), state.where(live)))
+    resolved_path, pending_path, m = write(first)
     resolved = [resolved_path] if m["resolved"] else []
-    # Round 0 resolves exactly the roots, and keeps their parent in ``jump``;
-    # later rounds never follow a resolved node's jump.
     root_links = (spark.read.parquet(resolved_path).where(F.col("jump").isNotNull())
                   .select("chat_id", "id", F.col("jump").alias("parent")) if resolved
                   else spark.createDataFrame([], "chat_id bigint, id bigint, parent bigint"))
     pending = m["pending"]
     while pending:
         todo = spark.read.parquet(pending_path)
-        look = (spark.read.parquet(*resolved, pending_path) if resolved else todo).select(
-            "chat_id", F.col("id").alias("jump"), F.col("nr").alias("l_nr"),
-            F.col("dist").alias("l_dist"), F.col("jump").alias("l_jump"))
-        moved = (todo.drop("nr").join(look, ["chat_id", "jump"], "inner")
-                 .select("chat_id", "id",
-                         F.col("l_nr").alias("nr"),
-                         (F.col("dist") + F.col("l_dist")).alias("dist"),
-                         F.when(F.col("l_nr").isNull(), F.col("l_jump")).alias("jump")))
-        resolved_path, pending_path, m = write(moved)
+        look = spark.read.parquet(*resolved, pending_path) if resolved else todo
+        resolved_path, pending_path, m = write(jump(todo, look))
         if m["resolved"]:
             resolved.append(resolved_path)
         if m["pending"] == pending and not m["resolved"]:
