@@ -63,6 +63,13 @@ def append_jdbc(df: DataFrame, url: str, table: str, key: list[str],
 
 def high_water_marks_jdbc(spark: SparkSession, url: str, table: str,
                           props: dict | None = None) -> DataFrame:
-    """Largest stored id per channel, reading only the two needed columns."""
-    return (read_jdbc(spark, url, table, ["channel_id", "id"], props=props)
-            .groupBy("channel_id").agg(F.max("id").alias("max_id")))
+    """Largest stored id per channel, computed by the database.
+
+    Spark's JDBC source pushes filters and column pruning but not aggregates,
+    so the grouping is sent as the source query: one row per channel crosses
+    the wire instead of every stored id.
+    """
+    props = dict(props or {})
+    query = f"SELECT channel_id, MAX(id) AS max_id FROM {table} GROUP BY channel_id"
+    df = spark.read.format("jdbc").options(url=url, query=query, **props).load()
+    return df.select(F.col("channel_id").cast("bigint"), F.col("max_id").cast("bigint"))
