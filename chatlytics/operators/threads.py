@@ -219,7 +219,9 @@ def thread_text(threads: DataFrame, messages: DataFrame,
             .agg(F.count("*").alias("size"),
                  F.min(F.when(F.col("has_text"), F.struct("depth", "id"))).alias("first")))
     pick = pick.select("chat_id", "root", "size", F.col("first.id").alias("id"))
-    return (pick.join(texts, MESSAGE_KEY, "left")
+    # The chosen member always has text, so rows without it never cross the
+    # shuffle of this join.
+    return (pick.join(texts.where(F.col("text_key").isNotNull()), MESSAGE_KEY, "left")
             .select("chat_id", "root", "size", "text_key"))
 
 
