@@ -139,7 +139,9 @@ def root_closure(root_links: DataFrame, nearest: DataFrame) -> DataFrame:
 
     ``root_links`` is (chat_id, id, parent) of roots.  Only roots that reply
     into another thread contribute, so this iterates over a small table.  A
-    chain stops at the first root already on it.
+    chain stops at the first root already on it.  Each write also counts the
+    new pairs whose upper root has an outer root of its own; when there are
+    none the closure is complete, with no further round to find that out.
     """
     up = (root_links
           .join(nearest.select("chat_id", F.col("id").alias("parent"), "nr", "dist"),
@@ -148,12 +150,20 @@ def root_closure(root_links: DataFrame, nearest: DataFrame) -> DataFrame:
           .select("chat_id", F.col("id").alias("r"), F.col("nr").alias("a"),
                   (F.col("dist") + 1).alias("cd")))
     spark = up.sparkSession
-    path, m = write_counted(up, "closure")
+
+    def write(pairs, links):
+        heads = links.select("chat_id", F.col("r").alias("a"), F.lit(True).alias("more"))
+        marked = pairs.join(heads, ["chat_id", "a"], "left").select("chat_id", "r", "a", "cd",
+                                                                   "more")
+        path, m = write_counted(marked, "closure", more=F.count_if(F.col("more").isNotNull()))
+        return path, m["more"]
+
+    path, more = write(up, up)
     paths = [path]
-    up = spark.read.parquet(path)
-    frontier, rows = up, m["rows"]
-    while rows:
-        step = (frontier.alias("f")
+    up = spark.read.parquet(path).select("chat_id", "r", "a", "cd")
+    frontier = spark.read.parquet(path)
+    while more:
+        step = (frontier.where(F.col("more").isNotNull()).alias("f")
                 .join(up.alias("u"), (F.col("f.chat_id") == F.col("u.chat_id"))
                       & (F.col("f.a") == F.col("u.r")))
                 .select(F.col("f.chat_id").alias("chat_id"), F.col("f.r").alias("r"),
@@ -161,10 +171,10 @@ def root_closure(root_links: DataFrame, nearest: DataFrame) -> DataFrame:
                 .where(F.col("a") != F.col("r"))
                 .join(spark.read.parquet(*paths).select("chat_id", "r", "a"),
                       ["chat_id", "r", "a"], "left_anti"))
-        path, m = write_counted(step, "closure")
+        path, more = write(step, up)
         paths.append(path)
-        frontier, rows = spark.read.parquet(path), m["rows"]
-    return spark.read.parquet(*paths)
+        frontier = spark.read.parquet(path)
+    return spark.read.parquet(*paths).select("chat_id", "r", "a", "cd")
 
 
 def thread_membership(nodes: DataFrame, roots: DataFrame) -> DataFrame:
