@@ -25,10 +25,23 @@ def read_forward_files(spark: SparkSession, folder: str) -> DataFrame:
                      "fwd_date", "channel_post")
 
 
+# Columns and types of stored forward records, in file order.
+FORWARD_RECORD_COLUMNS = (("channel_id", "bigint"), ("id", "bigint"), ("fwd_date", "timestamp"),
+                          ("from_channel_id", "bigint"), ("channel_post", "bigint"))
+
+
 def append_forwards(forwards: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append forward records per channel with a fixed schema; an empty batch
-    writes nothing."""
+    """Append forward records under one ``channel_id=`` folder per channel.
+
+    Every batch is written with the same columns and types (origin ids as
+    integers, never '123.0'), with a header when ``fmt`` is CSV, so files of
+    different batches read back together.  An empty batch writes nothing.
+    A rebalance on the channel keeps each task to a few folders and splits a
+    busy channel over several tasks.
+    """
     if forwards.isEmpty():
         return
-    forwards.write.mode("append").partitionBy("channel_id").format(fmt) \
-        .option("header", "true").save(path)
+    fixed = forwards.select(*[F.col(c).cast(t).alias(c) for c, t in FORWARD_RECORD_COLUMNS])
+    (fixed.hint("rebalance", "channel_id").sortWithinPartitions("channel_id", "id")
+     .write.mode("append").partitionBy("channel_id").format(fmt)
+     .option("header", "true").save(path))

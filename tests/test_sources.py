@@ -3,6 +3,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatlytics.sources import csv as C
@@ -85,3 +86,24 @@ def test_read_forward_files(spark):
         f.write("id,fwd_date,from_channel_id,channel_post\n9,,9,9\n")
     got = sorted((r.channel_id, r.id, r.from_channel_id) for r in FF.read_forward_files(spark, d).collect())
     assert got == [(42, 1, 123), (42, 2, 124)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_append_forwards_round_trip(spark, fmt):
+    path = tempfile.mkdtemp(prefix="forwards-") + "/fwd"
+    a = spark.createDataFrame([(1, 10, None, "123", 5), (2, 11, None, "7", None)],
+                              "channel_id bigint, id bigint, fwd_date timestamp, "
+                              "from_channel_id string, channel_post bigint")
+    b = spark.createDataFrame([(1, 12, 9, 1, "x")],
+                              "channel_id int, id int, from_channel_id int, channel_post int, "
+                              "extra string").withColumn("fwd_date", F.lit(None).cast("timestamp"))
+    FF.append_forwards(a, path, fmt)
+    FF.append_forwards(b, path, fmt)
+    FF.append_forwards(a.limit(0), path, fmt)
+    reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+    if fmt == "csv":
+        reader = reader.schema("id bigint, fwd_date timestamp, from_channel_id bigint, "
+                               "channel_post bigint, channel_id bigint")
+    back = reader.format(fmt).load(path)
+    got = sorted((r.channel_id, r.id, r.from_channel_id, r.channel_post) for r in back.collect())
+    assert got == [(1, 10, 123, 5), (1, 12, 9, 1), (2, 11, 7, None)]
