@@ -2,6 +2,8 @@
 
 Queries that change state append to a folder ``out`` (by default a new folder
 under the session's checkpoint root) and return the rows they computed.
+Appends skip rows whose key is already stored, so rerunning a job into the
+same folder after a failure adds nothing.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import registry as R
 from ..session import scratch_path
+from ..storage import append_new
 from ..tables import read_table
 
 # Fixed run time used when a caller gives none, so results are reproducible.
@@ -48,7 +51,7 @@ def register_channels(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_
     rows = R.register_channels(read_table(spark, base, "api_messages"),
                                read_table(spark, base, "crawl_checkpoints"),
                                read_table(spark, base, "channel_catalog"), run_ts)
-    rows.write.mode("append").parquet(f"{out}/registrations")
+    append_new(rows, f"{out}/registrations", ["channel_id"])
     return spark.read.parquet(f"{out}/registrations")
 
 
@@ -59,7 +62,7 @@ def log_visits(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,
     out = out or scratch_path(spark, "visits")
     rows = R.log_visits(read_table(spark, base, "crawl_visits"),
                         discover_channels(spark, base), run_ts)
-    rows.write.mode("append").parquet(f"{out}/crawl_visits")
+    append_new(rows, f"{out}/crawl_visits", ["run_id", "channel_id"])
     return spark.read.parquet(f"{out}/crawl_visits")
 
 
@@ -70,13 +73,11 @@ def batch_progress(spark: SparkSession, base: str, out: str | None = None) -> Da
     records = read_table(spark, base, "api_messages")
     batched = R.batches(records)
     kept = R.process_batches(records)
-    # One file per task, sorted by batch key, rather than a folder per
-    # channel and day (millions of tiny folders at a hundred thousand
-    # channels); row-group statistics still prune by day.  No repartition, so
-    # a hot day or channel stays spread over tasks.  A batch that keeps
-    # nothing has no rows and so writes nothing.
-    (kept.sortWithinPartitions("fetch_day", "channel_id", "id")
-     .write.mode("append").parquet(f"{out}/forwards"))
+    # One file per task rather than a folder per channel and day (millions
+    # of tiny folders at a hundred thousand channels).  No repartition, so a
+    # hot day or channel stays spread over tasks.  A batch that keeps nothing
+    # has no rows and so writes nothing; rows already stored are skipped.
+    append_new(kept, f"{out}/forwards", ["channel_id", "fetch_day", "id"])
     written = spark.read.parquet(f"{out}/forwards")
     return R.batch_progress(batched, written)
 
