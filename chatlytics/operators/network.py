@@ -93,29 +93,38 @@ def discover_channels(sources: DataFrame, catalog: DataFrame, denied: DataFrame,
 
     Returns (channel_id, distance), each eligible reachable channel at its
     least distance.  Ineligible channels are neither returned nor crossed.
-    One round per distance: the frontier joins the edge list, the result is
-    filtered to eligible, unvisited channels, and written out, so the driver
-    only learns whether the next frontier is empty.
+    One round per distance (the seeds share the first): the frontier joins
+    the edge list, the result is filtered to eligible, unvisited channels,
+    and written out, so the driver only learns whether the next frontier is
+    empty.
     """
     spark = sources.sparkSession
     ok = eligible_channels(catalog, denied).persist()
     edges = cut_lineage(sources.select("channel_id", "from_channel_id")
                         .join(ok.withColumnRenamed("channel_id", "from_channel_id"),
                               "from_channel_id", "left_semi"), "edges")
+
+    def expand(frontier, visited, d):
+        return (frontier.join(edges, "channel_id")
+                .select(F.col("from_channel_id").alias("channel_id")).distinct()
+                .join(visited, "channel_id", "left_anti")
+                .withColumn("distance", F.lit(d)))
+
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "channel_id bigint")
-    path, m = write_counted(seed_df.join(ok, "channel_id", "left_semi").distinct()
-                            .withColumn("distance", F.lit(0)), "frontier")
-    paths, rows = [path], m["rows"]
-    frontier = spark.read.parquet(path)
-    d = 0
+    start = (seed_df.join(ok, "channel_id", "left_semi").distinct()
+             .withColumn("distance", F.lit(0)))
+    # The seeds are a literal list, so the first job writes them together
+    # with the first level instead of spending a job on them alone.
+    d = 0 if max_distance == 0 else 1
+    if d:
+        start = start.unionByName(expand(start, start.select("channel_id"), 1))
+    path, m = write_counted(start, "frontier", deepest=F.count_if(F.col("distance") == d))
+    paths, rows = [path], m["deepest"]
+    frontier = spark.read.parquet(path).where(F.col("distance") == d)
     while (max_distance is None or d < max_distance) and rows:
         d += 1
         visited = spark.read.parquet(*paths).select("channel_id")
-        step = (frontier.join(edges, "channel_id")
-                .select(F.col("from_channel_id").alias("channel_id")).distinct()
-                .join(visited, "channel_id", "left_anti")
-                .withColumn("distance", F.lit(d)))
-        path, m = write_counted(step, "frontier")
+        path, m = write_counted(expand(frontier, visited, d), "frontier")
         paths.append(path)
         frontier, rows = spark.read.parquet(path), m["rows"]
     ok.unpersist()

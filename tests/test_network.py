@@ -55,6 +55,9 @@ def test_discover_channels(spark):
     capped = {r.channel_id for r in
               network.discover_channels(edges, catalog, denied, seeds=(1,), max_distance=1).collect()}
     assert capped == {1, 2, 3}
+    seeds_only = [(r.channel_id, r.distance) for r in network.discover_channels(
+        edges, catalog, denied, seeds=(1, 999), max_distance=0).collect()]
+    assert seeds_only == [(1, 0)]
     denied3 = spark.createDataFrame([(3,)], "channel_id bigint")
     assert {r.channel_id for r in network.discover_channels(edges, catalog, denied3, (1,)).collect()} == {1, 2}
     reach = [(r.distance, r.n, r.cumulative) for r in
