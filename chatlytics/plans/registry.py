@@ -39,7 +39,7 @@ def upsert_checkpoints(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN
     batch = read_table(spark, base, "api_messages")
     catalog = read_table(spark, base, "channel_catalog")
     updates = R.checkpoint_updates(registry, batch, catalog, run_ts)
-    updates.write.mode("append").parquet(f"{out}/crawl_checkpoints")
+    append_new(updates, f"{out}/crawl_checkpoints", ["channel_id", "last_download_date"])
     written = spark.read.parquet(f"{out}/crawl_checkpoints")
     return R.latest_checkpoints(registry.unionByName(written))
 
