@@ -39,3 +39,39 @@ def test_register_channels_rerun(spark, sf001):
     first = rows(registry.register_channels(spark, base, out=out))
     assert sorted(key[0] for key in first.elements()) == sorted(dropped)
     assert rows(registry.register_channels(spark, base, out=out)) == first
+
+
+def stored_keys_once(spark, path, key):
+    df = spark.read.parquet(path)
+    return df.count() == df.select(*key).distinct().count()
+
+
+def test_archive_rerun_and_batch_split(spark, sf001):
+    from chatlytics.plans import archive
+    recs = read_table(spark, sf001, "api_messages")
+    catalog = read_table(spark, sf001, "channel_catalog")
+    reg = read_table(spark, sf001, "crawl_checkpoints")
+    whole = tempfile.mkdtemp(prefix="archive-")
+    first = rows(archive.archive_ingest(recs, catalog, reg, whole))
+    assert rows(archive.archive_ingest(recs, catalog, reg, whole)) == first
+    assert stored_keys_once(spark, f"{whole}/crawl_checkpoints", ["channel_id", "max_offset"])
+    assert stored_keys_once(spark, f"{whole}/registrations", ["channel_id"])
+    # The same records in two batches, the later fetches first.
+    cut = recs.agg(F.expr("percentile_approx(unix_micros(fetched_at), 0.5)")).first()[0]
+    late = recs.where(F.expr(f"unix_micros(fetched_at) >= {cut}"))
+    early = recs.where(F.expr(f"unix_micros(fetched_at) < {cut}"))
+    split = tempfile.mkdtemp(prefix="archive-")
+    archive.archive_ingest(late, catalog, reg, split)
+    assert rows(archive.archive_ingest(early, catalog, reg, split)) == first
+
+
+def test_crawl_rerun_into_same_store(spark, sf001):
+    from chatlytics.plans import crawl
+    store = tempfile.mkdtemp(prefix="crawl-")
+    first = rows(crawl.forward_crawl_job(spark, sf001, store=store))
+    assert first
+    assert rows(crawl.forward_crawl_job(spark, sf001, store=store)) == first
+    assert stored_keys_once(spark, f"{store}/forwards", ["channel_id", "id"])
+    assert stored_keys_once(spark, f"{store}/crawl_visits", ["run_id", "channel_id"])
+    runs = spark.read.parquet(f"{store}/crawl_visits").select("run_id").distinct().count()
+    assert runs == 1
