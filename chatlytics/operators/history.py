@@ -72,11 +72,19 @@ def quarantine_records(records: DataFrame) -> DataFrame:
 def latest_per_message(records: DataFrame, columns: list, order: str = "fetched_at",
                        earliest: bool = False) -> DataFrame:
     """One row per (channel_id, id): ``columns`` taken from the record with
-    the latest (or earliest) ``order`` value.  Ties pick any record."""
+    the latest (or earliest) ``order`` value.  Ties pick any record.
+
+    Several columns travel as one struct, so they come from the same record;
+    a single column travels alone, and when it is fixed-width (an id, a
+    number) Spark aggregates by hashing rather than sorting every record.
+    """
     pick = F.min_by if earliest else F.max_by
-    packed = F.struct(*[F.col(c) if isinstance(c, str) else c for c in columns])
-    return (records.where(F.col("id").isNotNull())
-            .groupBy(*KEY).agg(pick(packed, F.col(order)).alias("r"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    valid = records.where(F.col("id").isNotNull())
+    if len(cols) == 1:
+        name = valid.select(cols[0]).columns[0]
+        return valid.groupBy(*KEY).agg(pick(cols[0], F.col(order)).alias(name))
+    return (valid.groupBy(*KEY).agg(pick(F.struct(*cols), F.col(order)).alias("r"))
             .select(*KEY, "r.*"))
 
 

@@ -30,6 +30,19 @@ def channel_forwards(records: DataFrame) -> DataFrame:
                     F.col("fwd_from.post_author").alias("post_author")))
 
 
+def forward_edges(records: DataFrame) -> DataFrame:
+    """(channel_id, id, from_channel_id) of every message whose latest record
+    forwards from a channel: :func:`channel_forwards` without the header.
+
+    Only the origin id, a fixed-width value, goes through the per-message
+    pick, so Spark hashes the records instead of sorting them.  Counts,
+    sources, hubs and the crawl need nothing else.
+    """
+    latest = latest_per_message(
+        records, [F.col("fwd_from.from_id.channel_id").alias("from_channel_id")])
+    return latest.where(F.col("from_channel_id").isNotNull())
+
+
 def forward_counts(forwards: DataFrame) -> DataFrame:
     """Weighted edge list: forwarding messages per (channel, origin), ranked per channel."""
     edges = forwards.groupBy("channel_id", "from_channel_id").agg(F.count("*").alias("n"))

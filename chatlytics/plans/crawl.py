@@ -52,7 +52,7 @@ def forward_crawl(records: DataFrame, catalog: DataFrame, deny_lines: DataFrame,
     stored_deny = read_or_empty(spark, f"{store}/deny_list", "channel_id bigint")
     denied = N.read_deny_list(deny_lines).unionByName(stored_deny).distinct()
     forwards = N.channel_forwards(records)
-    sources = N.forward_sources(forwards)
+    sources = N.forward_sources(N.forward_edges(records))
     visited = N.discover_channels(sources, catalog, denied, seeds)
     ids = visited.select("channel_id")
 

@@ -13,8 +13,12 @@ def _forwards(spark, base):
     return N.channel_forwards(read_table(spark, base, "api_messages"))
 
 
+def _edges(spark, base):
+    return N.forward_edges(read_table(spark, base, "api_messages"))
+
+
 def _sources(spark, base):
-    return N.forward_sources(_forwards(spark, base))
+    return N.forward_sources(_edges(spark, base))
 
 
 def _denied(spark, base):
@@ -28,7 +32,7 @@ def channel_forwards(spark: SparkSession, base: str) -> DataFrame:
 
 def forward_counts(spark: SparkSession, base: str) -> DataFrame:
     """Weighted, ranked edge list of the forward network."""
-    return N.forward_counts(_forwards(spark, base))
+    return N.forward_counts(_edges(spark, base))
 
 
 def forward_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -38,13 +42,13 @@ def forward_sources(spark: SparkSession, base: str) -> DataFrame:
 
 def top_forwarded_sources(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Origins forwarded by the most distinct channels."""
-    return N.top_forwarded_sources(_forwards(spark, base),
+    return N.top_forwarded_sources(_edges(spark, base),
                                    read_table(spark, base, "channel_catalog"), k)
 
 
 def approx_source_audience(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct forwarding channels per origin."""
-    return N.approx_source_audience(_forwards(spark, base))
+    return N.approx_source_audience(_edges(spark, base))
 
 
 def read_deny_list(spark: SparkSession, base: str) -> DataFrame:
