@@ -138,12 +138,15 @@ def new_messages(stored: DataFrame, landed: DataFrame) -> DataFrame:
 
     The mark is a per-channel maximum (one row per channel), so the join is
     against a table that grows with channels, not messages.  Each new message
-    comes from its earliest landed record.
+    comes from its earliest landed record: its fetch time is the minimum, and
+    its date is picked by that minimum; both are fixed-width, so Spark
+    aggregates by hashing.
     """
     marks = high_water_marks(stored)
     fresh = (valid_records(landed).join(marks, "channel_id", "left")
              .where(F.col("id") > F.coalesce(F.col("max_id"), F.lit(0))))
-    return latest_per_message(fresh, ["date", "fetched_at"], earliest=True)
+    return fresh.groupBy(*KEY).agg(F.min_by("date", "fetched_at").alias("date"),
+                                   F.min("fetched_at").alias("fetched_at"))
 
 
 def split_as_of(records: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
