@@ -204,10 +204,13 @@ def reaction_maps(records: DataFrame) -> DataFrame:
 
 
 def most_reacted_posts(records: DataFrame, k: int = 1) -> DataFrame:
-    """Each channel's ``k`` messages with the most reactions (ties by lower id)."""
-    latest = latest_per_message(records, [F.col("reactions.reactions").alias("rs")])
-    total = F.aggregate(F.col("rs"), F.lit(0).cast("bigint"),
+    """Each channel's ``k`` messages with the most reactions (ties by lower id).
+
+    Every record's total is computed before the per-message pick, so only a
+    number goes through it and Spark aggregates by hashing.
+    """
+    total = F.aggregate(F.col("reactions.reactions"), F.lit(0).cast("bigint"),
                         lambda acc, r: acc + F.coalesce(r["count"], F.lit(0).cast("bigint")))
-    scored = latest.select(*KEY, total.alias("total")).where(F.col("total") > 0)
+    scored = latest_per_message(records, [total.alias("total")]).where(F.col("total") > 0)
     top = top_k_per_group(scored, ["channel_id"], [F.col("total").desc(), F.col("id")], k)
     return top.select("channel_id", F.col("rank").cast("int").alias("rank"), "id", "total")
