@@ -239,12 +239,13 @@ def first_thread_per_text(summary: DataFrame) -> DataFrame:
     """One thread per distinct text per chat, the lowest root; NULL texts form one group.
 
     An aggregate rather than a window, so partial aggregation absorbs a hot
-    text (or the NULL group) before the shuffle.
+    text (or the NULL group) before the shuffle.  Roots are unique within a
+    chat, so the lowest root and its size are two fixed-width picks, which
+    Spark aggregates by hashing.
     """
     return (summary.groupBy("chat_id", "text_key")
-            .agg(F.min(F.struct("root", "size")).alias("m"))
-            .select("chat_id", F.col("m.root").alias("root"), F.col("m.size").alias("size"),
-                    "text_key"))
+            .agg(F.min("root").alias("root"), F.min_by("size", "root").alias("size"))
+            .select("chat_id", "root", "size", "text_key"))
 
 
 def thread_depths(threads: DataFrame) -> DataFrame:
