@@ -13,6 +13,7 @@ Around each anchor lies a context that holds all windows it can stand for:
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -42,6 +43,19 @@ class Windows:
         return self.length - self.reach + 1
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that later steps don't recompute it.
+
+    Spark deletes the shuffle files of a finished step when the driver collects
+    its garbage, which can take half an hour; asking for it here keeps the
+    files of all steps from adding up.
+    """
+    table = cut_lineage(df, name)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit numbers over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -118,7 +132,7 @@ def repeated_anchors(docs: DataFrame, tokenize: Callable[[], Callable], w: Windo
     runs = (found.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("low_doc"),
                                      F.max("doc_id").alias("high_doc"))
             .where(repeated).select("run"))
-    return cut_lineage(found.join(runs, "run"), "anchors")
+    return written(found.join(runs, "run"), "anchors")
 
 
 def apply_cuts(docs: DataFrame, spans: DataFrame, finish: Callable[[], Callable], schema: str) -> DataFrame:

@@ -12,30 +12,31 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import read_corpus, text_slices
-from .repeats import SLICE, SpanHashes, Windows, apply_cuts, covered, mix, repeated_anchors, whole_groups, window_spans
+from .repeats import SLICE, SpanHashes, Windows, apply_cuts, covered, mix, repeated_anchors, whole_groups, window_spans, written
 
 LENGTH = 13
 WINDOWS = Windows(LENGTH, reach=10)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-REMEMBERED = 400_000
 
 
 def word_hasher():
     """A function from texts to arrays of word hashes; one per task."""
-    known: dict[str, int] = {}
+    numbers = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
+    space = np.zeros(256, bool)
+    space[[0x20, *range(0x09, 0x0E)]] = True
 
     def split(texts: list) -> list[np.ndarray]:
-        if len(known) > REMEMBERED:
-            known.clear()
-        found = [WORD.findall(t or "") for t in texts]
-        for word in set().union(*found).difference(known):
-            known[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return [np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) for words in found]
+        raw = [(t or "").encode() + b" " for t in texts]
+        flat = np.frombuffer(b"".join(raw), np.uint8)
+        gap = np.r_[True, space[flat]]
+        start = np.flatnonzero(gap[:-1] & ~gap[1:])
+        end = np.flatnonzero(~gap[:-1] & gap[1:])
+        words = SpanHashes(numbers[flat]).of(start, end)
+        return np.split(words, np.searchsorted(start, np.cumsum([len(r) for r in raw])))[:-1]
 
     return split
 
@@ -49,7 +50,7 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
     found = repeated_anchors(docs, word_hasher, WINDOWS, F.col("low_doc") < F.col("high_doc"))
     first = found.groupBy("run", "context").agg(F.min("doc_id").alias("first_doc"))
     seeds = first.groupBy("run").agg(F.min("first_doc").alias("low_doc"), F.max("first_doc").alias("high_doc"))
-    matched = found.join(first.join(seeds, "run"), ["run", "context"])
+    matched = written(found.join(first.join(seeds, "run"), ["run", "context"]), "matches")
     # The whole context is in an earlier document.
     whole = matched.where("doc_id > first_doc").select(
         "doc_id", (F.col("pos") - (WINDOWS.reach - 1)).alias("low"), (F.col("pos") + LENGTH).alias("high"))
@@ -60,7 +61,7 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
         _cut_contexts, "run long, doc_id long, pos int, before int, words array<long>")
     parts = (contexts.repartition("run").sortWithinPartitions("run")
              .mapInArrow(_extend, "doc_id long, low int, high int"))
-    return whole.unionByName(parts)
+    return written(whole.unionByName(parts), "spans")
 
 
 def _cut_contexts(batches):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import read_corpus, text_slices
-from .repeats import SLICE, Windows, apply_cuts, covered, repeated_anchors, whole_groups, window_spans
+from .repeats import SLICE, Windows, apply_cuts, covered, repeated_anchors, whole_groups, window_spans, written
 
 LENGTH = 200
 WINDOWS = Windows(LENGTH, reach=150)
@@ -94,7 +94,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     contexts = found.groupBy("run", "context").agg(
         F.count("*").alias("n"), F.first("doc_id").alias("first_doc"), F.first("pos").alias("first_pos"))
     runs = contexts.groupBy("run").agg(F.count("*").alias("n_contexts"), F.min("n").alias("least"))
-    matched = found.join(contexts.join(runs, "run"), ["run", "context"])
+    matched = written(found.join(contexts.join(runs, "run"), ["run", "context"]), "matches")
     whole = matched.where("n > 1").select(
         "doc_id", (F.col("pos") - BEFORE).alias("low"), (F.col("pos") + LENGTH).alias("high"))
     # Surroundings that occur once are compared with one of each other kind.
@@ -104,7 +104,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         _cut_suffixes, "lead binary, doc_id long, pos int, before binary, after binary")
     parts = (suffixes.repartitionByRange("lead").sortWithinPartitions("lead")
              .mapInArrow(_compare_suffixes, "doc_id long, low int, high int"))
-    return whole.unionByName(parts)
+    return written(whole.unionByName(parts), "spans")
 
 
 def _cut_suffixes(batches):
