@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 BANDS, BAND = 8, 3
 SAMPLES = BANDS * BAND
 # Pairs that agree on fewer samples are not compared; one at the threshold
-# agrees on fewer with a probability of 0.0002.
-LEAST_AGREEMENT = SAMPLES // 2
+# agrees on fewer with a probability of 0.004.
+LEAST_AGREEMENT = 14
 # Words are counted in this many classes of their hash, at every corpus size.
 WORD_CLASSES = 1 << 16
 DRAWS = 1 << 16
@@ -150,50 +150,52 @@ def _compare(weights: np.ndarray):
     return run
 
 
-def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Links ``a``, ``b`` between documents of different texts that are similar enough.
+def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Links ``a``, ``b`` between documents of different texts that are similar enough, and their classes.
 
-    Members of a band's bucket are compared with a few leaders of the bucket.
-    Those that resemble none of them stay for the next round, which takes four
-    times as many leaders, until every member is linked or compared with all
-    others.  A bucket of copies is thus settled with a few pairs per member.
+    Members of a band's bucket are compared with the bucket's most central text.  A
+    bucket is settled once all its members are of one class, as further links
+    could not change that.  In the others, members are compared with more and
+    more leaders of other classes, until all are compared.  A bucket of near
+    copies is thus settled with about one pair per member.
     """
+    spark = docs.sparkSession
     buckets = cut_lineage(signatures.select("id", F.posexplode("bands").alias("band", "key"))
                           .select("id", F.xxhash64("band", "key").alias("bucket")), "buckets")
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(buckets.join(crowded, "bucket"), "members")
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(buckets.join(crowded, "bucket"), "shared")
+    # The text that others were copied from shares its bands with the most texts.
+    central = shared.groupBy("id").agg(F.sum("n").alias("central"))
+    members = cut_lineage(shared.drop("n").join(central, "id").withColumn("class_id", F.col("id")), "members")
     texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text")
                         .join(members.select("id").distinct(), "id")
                         .join(signatures.select("id", "samples"), "id"), "texts")
-    links, leaders = None, 2
+    links, leaders = None, 1
     while True:
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id")
+        order = Window.partitionBy("bucket").orderBy(F.desc("central"), "id")
         lead = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
-        pairs = (members.alias("m").join(lead.alias("l"), "bucket").where("m.id <> l.id")
+        pairs = (members.alias("m").join(lead.alias("l"), "bucket").where("m.class_id <> l.class_id")
                  .select(F.least("m.id", "l.id").alias("a"), F.greatest("m.id", "l.id").alias("b")).distinct())
         agreeing = (pairs.join(texts.select(F.col("id").alias("a"), F.col("samples").alias("sa")), "a")
                     .join(texts.select(F.col("id").alias("b"), F.col("samples").alias("sb")), "b")
                     .where(F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
                            >= LEAST_AGREEMENT).select("a", "b"))
-        compared = (agreeing.join(texts.select(F.col("id").alias("a"), "text"), "a")
-                    .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-                    .select("a", "b", "text", "other")
-                    .mapInArrow(_compare(weights), "a long, b long, similarity double")
-                    .where(F.col("similarity") >= SIMILARITY))
-        found = cut_lineage(compared, "links")
+        found = cut_lineage(agreeing.join(texts.select(F.col("id").alias("a"), "text"), "a")
+                            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
+                            .select("a", "b", "text", "other")
+                            .mapInArrow(_compare(weights), "a long, b long, similarity double")
+                            .where(F.col("similarity") >= SIMILARITY), "links")
         links = found if links is None else links.unionByName(found)
-        ends = found.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
-            found.select(F.col("b").alias("id"), F.col("a").alias("other")))
-        # Settled are the leaders, which met everyone, and whoever is linked to one of them.
-        settled = lead.select("bucket", "id").unionByName(
-            lead.select("bucket", F.col("id").alias("other")).join(ends, "other")
-            .select("bucket", "id")).distinct()
-        left = members.join(settled, ["bucket", "id"], "left_anti")
-        open_ = left.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        path, seen = write_counted(left.join(open_, "bucket"), "members", rows=F.count(F.lit(1)))
+        classes = connected_classes(links)
+        # The leaders have met everyone.
+        left = (members.drop("class_id").join(lead.select("bucket", "id"), ["bucket", "id"], "left_anti")
+                .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
+        mixed = (left.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                 .where("low < high").select("bucket"))
+        path, seen = write_counted(left.join(mixed, "bucket"), "members", rows=F.count(F.lit(1)))
         if not seen["rows"]:
-            return links.distinct()
-        members, leaders = docs.sparkSession.read.parquet(path), leaders * 4
+            return links.distinct(), classes
+        members, leaders = spark.read.parquet(path), leaders * 4
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -247,8 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")))
     band = lambda b: F.xxhash64(*(F.col("samples")[b * BAND + i] for i in range(BAND)))
     originals = cut_lineage(copies.withColumn("bands", F.array(*(band(b) for b in range(BANDS)))), "originals")
-    links = cut_lineage(similar_pairs(rows, originals, weights), "links")
-    classes = connected_classes(links)
+    links, classes = similar_pairs(rows, originals, weights)
     degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links")))
     of_text = (originals.select("text_key", "id").join(classes, "id", "left").join(degree, "id", "left")
                .select("text_key", F.coalesce("class_id", "id").alias("class_id"),
