@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -42,9 +43,14 @@ class PieceCodec:
     def __init__(self, path: str | None = None):
         self.vocabulary = v = load_pieces(path)
         self.longest = v.longest
-        # Beginnings of pieces that are no pieces themselves can never win.
-        self.table = {t[:n]: (UNREACHED, None) for t in v.ids for n in range(1, len(t))}
-        self.table |= {t: (v.scores[t], i) for t, i in v.ids.items()}
+        # A tree of the pieces' characters: each node has its children and, if
+        # the way to it spells a piece, that piece's score and id.
+        self.tree: dict = {}
+        for piece, number in v.ids.items():
+            children = self.tree
+            for char in piece[:-1]:
+                children = children.setdefault(char, [{}, UNREACHED, None])[0]
+            children.setdefault(piece[-1], [{}, UNREACHED, None])[1:] = v.scores[piece], number
         self.unknown = min(v.scores.values()) - UNKNOWN_PENALTY
         self.known: dict[str, bytes] = {}
         byte_of = {i: b for b, i in enumerate(v.byte_ids)}
@@ -69,18 +75,21 @@ class PieceCodec:
 
     def _best_paths(self, text: str) -> list[tuple]:
         """For each position, the start and id (None: unknown) of the best last piece."""
-        get, size, unknown = self.table.get, len(text), self.unknown
+        tree, size, unknown = self.tree, len(text), self.unknown
         best, back = [0.0] + [UNREACHED] * size, [(0, None)] * (size + 1)
         for start in range(size):
             here = best[start]
             if here + unknown > best[start + 1]:
                 best[start + 1], back[start + 1] = here + unknown, (start, None)
-            for end in range(start + 1, size + 1):
-                found = get(text[start:end])
-                if found is None:  # no piece begins like this
+            children, end = tree, start
+            for char in text[start:start + self.longest]:
+                node = children.get(char)
+                if node is None:  # no piece goes on like this
                     break
-                if here + found[0] > best[end]:
-                    best[end], back[end] = here + found[0], (start, found[1])
+                children, score, piece = node
+                end += 1
+                if here + score > best[end]:
+                    best[end], back[end] = here + score, (start, piece)
         return back
 
     def _common(self, back: list[tuple], size: int) -> int:
@@ -127,6 +136,12 @@ class PieceCodec:
         return b"".join(map(self.raw.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def shared_codec(path: str | None) -> PieceCodec:
+    """One codec for all tasks of a worker process, which then share what it remembers."""
+    return PieceCodec(path)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids``, the piece ids of each whole ``text``.
 
@@ -139,7 +154,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     schema = to_arrow_schema(rows.schema).append(pa.field("piece_ids", pa.list_(pa.int32())))
 
     def run(batches):
-        codec = PieceCodec(vocabulary)
+        codec = shared_codec(vocabulary)
         for batch, texts in text_slices(batches):
             packed = [codec.encode_bytes(t or "") for t in texts]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
@@ -161,7 +176,7 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
     schema = to_arrow_schema(rows.schema).append(pa.field("decoded", pa.string()))
 
     def run(batches):
-        codec = PieceCodec(vocabulary)
+        codec = shared_codec(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
