@@ -26,6 +26,10 @@ DEFAULT_AS_OF = "2022-07-01 00:00:00"
 CORRUPT = "_corrupt_record"
 
 
+# Nested times keep their microseconds in JSON text.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def broken_reason(records: DataFrame | None = None) -> Column:
     """Why a record cannot be archived, or NULL when it is valid.
 
@@ -182,7 +186,7 @@ def conform_history(records: DataFrame, keep: tuple = ()) -> DataFrame:
         if name == "replies" and src.typeName() == "struct":
             out.append(F.col("replies.replies").cast("double").alias(name))
         elif src.typeName() in ("struct", "array", "map"):
-            out.append(F.to_json(F.col(name)).alias(name))
+            out.append(F.to_json(F.col(name), {"timestampFormat": JSON_TIMESTAMP}).alias(name))
         else:
             out.append(F.col(name).cast(dtype).alias(name))
     return records.select(*out, *keep)

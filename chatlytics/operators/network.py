@@ -75,19 +75,21 @@ def top_forwarded_sources(forwards: DataFrame, catalog: DataFrame, k: int = 20)
                          "audience", F.col("forwards").cast("bigint").alias("forwards"), "title")
 
 
-def approx_source_audience(forwards: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct forwarding channels per origin (HyperLogLog++).
+def approx_source_audience(forwards: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Estimated distinct forwarding channels per origin (HyperLogLog sketches).
 
-    Each task keeps one small sketch per origin and only sketches are shuffled,
-    so the estimate costs one pass whatever the number of forwarding pairs.
+    Each task keeps one sketch per origin and only sketches are shuffled.  A
+    sketch lists its few values while the audience is small, which keeps it
+    small and nearly exact; it has ``2 ** lg_buckets`` buckets at most.
     """
     return forwards.groupBy("from_channel_id").agg(
-        F.approx_count_distinct("channel_id", rsd).cast("bigint").alias("audience_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("channel_id", F.lit(lg_buckets)))
+        .cast("bigint").alias("audience_est"))
 
 
 def read_deny_list(lines: DataFrame) -> DataFrame:
     """Channel ids from raw deny-list lines: trimmed, blanks skipped, '123.0' read as 123."""
-    text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    text = F.regexp_replace(F.col("line"), r"(?U)^\s+|\s+$", "")
     num = text.try_cast("decimal(38,6)")
     return (lines.where(F.length(text) > 0)
             .select(num.cast("bigint").alias("channel_id"))

@@ -99,9 +99,10 @@ def next_run_id(log: DataFrame) -> int:
     return 0 if row is None or row["m"] is None else int(row["m"]) + 1
 
 
-def log_visits(log: DataFrame, visited: DataFrame, run_ts=None) -> DataFrame:
-    """Visit-log rows for the channels of one crawl, under a new run number."""
-    return visited.select(F.lit(next_run_id(log)).cast("int").alias("run_id"),
+def log_visits(log: DataFrame, visited: DataFrame, run_ts=None, run_id: int | None = None) -> DataFrame:
+    """Visit-log rows for the channels of one crawl, under ``run_id`` or else a new run number."""
+    number = next_run_id(log) if run_id is None else run_id
+    return visited.select(F.lit(number).cast("int").alias("run_id"),
                           "channel_id", run_timestamp(run_ts).alias("visited_at"))
 
 

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from ..operators import history as H
 from ..operators import registry as R
+from ..schemas import ARCHIVE_SCHEMA, REGISTRY_SCHEMA
 from ..session import scratch_path
 from ..sources.history import append_messages
 from ..storage import append_new, read_or_empty
 from ..tables import read_table
 from .registry import DEFAULT_RUN_TS
 
-REGISTRY_SCHEMA = "channel_id bigint, name string, last_download_date timestamp, max_offset bigint"
 
 
 def record_hash() -> F.Column:
@@ -37,7 +37,7 @@ def record_hash() -> F.Column:
 
 def archive_view(spark: SparkSession, archive: str) -> DataFrame:
     """The archive as stored: the earliest-fetched row per (channel_id, id)."""
-    stored = spark.read.parquet(archive)
+    stored = read_or_empty(spark, archive, ARCHIVE_SCHEMA)
     cols = [c for c in stored.columns if c not in H.KEY]
     return (stored.groupBy(*H.KEY)
             .agg(F.min_by(F.struct(*cols), F.col("fetched_at")).alias("r"))
@@ -72,7 +72,7 @@ def archive_ingest(records: DataFrame, catalog: DataFrame, registry: DataFrame,
     spark = records.sparkSession
     path = archive_records(records, store)
     # Channel bookkeeping needs only the keys: two pruned columns, one aggregate.
-    marks = (spark.read.parquet(path).groupBy("channel_id")
+    marks = (read_or_empty(spark, path, "channel_id bigint, id bigint").groupBy("channel_id")
              .agg((F.max("id") + 1).alias("max_offset")).persist())
     channels = marks.select("channel_id")
     registered = registry.select("channel_id").unionByName(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import network as N
 from ..operators import registry as R
+from ..schemas import REGISTRY_SCHEMA, VISIT_SCHEMA
 from ..session import scratch_path
 from ..storage import append_new, read_or_empty
 from ..tables import read_table
@@ -27,8 +28,6 @@ from .registry import DEFAULT_RUN_TS
 
 RESOLUTION_SCHEMA = ("channel_id bigint, status string, error string, username string, "
                      "title string")
-VISIT_SCHEMA = "run_id int, channel_id bigint, visited_at timestamp"
-REGISTRY_SCHEMA = "channel_id bigint, name string, last_download_date timestamp, max_offset bigint"
 
 
 def record_resolutions(spark: SparkSession, resolved: DataFrame, denied: DataFrame,

@@ -9,10 +9,12 @@ same folder after a failure adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import registry as R
+from ..schemas import REGISTRY_SCHEMA, VISIT_SCHEMA
 from ..session import scratch_path
-from ..storage import append_new
+from ..storage import append_new, read_or_empty
 from ..tables import read_table
 
 # Fixed run time used when a caller gives none, so results are reproducible.
@@ -33,37 +35,50 @@ def match_registry(spark: SparkSession, base: str, match_title: bool = False) ->
 
 def upsert_checkpoints(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,
                        out: str | None = None) -> DataFrame:
-    """Registry state after the landed batch; the new rows are appended to ``out``."""
+    """Registry state after the landed batch; the new rows are appended to ``out``.
+
+    Every channel of the batch has this run's row, whatever the registry holds.
+    """
     out = out or scratch_path(spark, "registry")
-    registry = read_table(spark, base, "crawl_checkpoints")
+    # The stored rows are those of earlier runs: files are listed here, before the append.
+    registry = read_table(spark, base, "crawl_checkpoints").unionByName(
+        read_or_empty(spark, f"{out}/crawl_checkpoints", REGISTRY_SCHEMA))
     batch = read_table(spark, base, "api_messages")
     catalog = read_table(spark, base, "channel_catalog")
-    updates = R.checkpoint_updates(registry, batch, catalog, run_ts)
-    append_new(updates, f"{out}/crawl_checkpoints", ["channel_id", "last_download_date"])
-    written = spark.read.parquet(f"{out}/crawl_checkpoints")
-    return R.latest_checkpoints(registry.unionByName(written))
+    append_new(R.checkpoint_updates(registry, batch, catalog, run_ts), f"{out}/crawl_checkpoints",
+               ["channel_id", "last_download_date"])
+    return R.upsert_checkpoints(registry, batch, catalog, run_ts)
 
 
 def register_channels(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,
                       out: str | None = None) -> DataFrame:
-    """First-seen rows for unregistered channels, appended to ``out``."""
+    """First-seen rows of channels registered neither before nor in ``out``; appended to ``out``."""
     out = out or scratch_path(spark, "registry")
-    rows = R.register_channels(read_table(spark, base, "api_messages"),
-                               read_table(spark, base, "crawl_checkpoints"),
+    registered = read_table(spark, base, "crawl_checkpoints").select("channel_id").unionByName(
+        read_or_empty(spark, f"{out}/registrations", "channel_id bigint"))
+    rows = R.register_channels(read_table(spark, base, "api_messages"), registered,
                                read_table(spark, base, "channel_catalog"), run_ts)
     append_new(rows, f"{out}/registrations", ["channel_id"])
-    return spark.read.parquet(f"{out}/registrations")
+    return rows
 
 
 def log_visits(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,
                out: str | None = None) -> DataFrame:
-    """Visit-log rows of a default crawl under a new run number, appended to ``out``."""
+    """Visit-log rows of a default crawl, appended to ``out``.
+
+    A run is known by its time: repeated with the same ``run_ts`` it keeps its
+    number, with another it gets the next one over both logs.
+    """
     from .network import discover_channels
     out = out or scratch_path(spark, "visits")
-    rows = R.log_visits(read_table(spark, base, "crawl_visits"),
-                        discover_channels(spark, base), run_ts)
+    stored = read_or_empty(spark, f"{out}/crawl_visits", VISIT_SCHEMA)
+    run_id = stored.where(F.col("visited_at") == R.run_timestamp(run_ts)).agg(F.min("run_id")).first()[0]
+    if run_id is None:
+        run_id = R.next_run_id(read_table(spark, base, "crawl_visits").select("run_id")
+                               .unionByName(stored.select("run_id")))
+    rows = R.log_visits(stored, discover_channels(spark, base), run_ts, run_id)
     append_new(rows, f"{out}/crawl_visits", ["run_id", "channel_id"])
-    return spark.read.parquet(f"{out}/crawl_visits")
+    return spark.read.parquet(f"{out}/crawl_visits").where(F.col("run_id") == run_id)
 
 
 def batch_progress(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlytics.plans import registry
+from chatlytics.storage import append_new, read_or_empty
 from chatlytics.tables import read_table, table_path
 from tests.compare import _norm
 
@@ -38,7 +39,28 @@ def test_register_channels_rerun(spark, sf001):
     out = tempfile.mkdtemp(prefix="rerun-")
     first = rows(registry.register_channels(spark, base, out=out))
     assert sorted(key[0] for key in first.elements()) == sorted(dropped)
-    assert rows(registry.register_channels(spark, base, out=out)) == first
+    assert not rows(registry.register_channels(spark, base, out=out))
+
+
+def test_log_visits_numbers_each_run(spark, sf001):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    runs = [rows(registry.log_visits(spark, sf001, ts, out)) for ts in ("2023-04-01", "2023-05-01", "2023-04-01")]
+    assert runs[0] and runs[0] == runs[2]
+    assert {r[0] for r in runs[1]} == {r[0] + 1 for r in runs[0]}
+
+
+def test_upsert_keeps_this_run_beside_a_newer_registry(spark, sf001):
+    found = registry.upsert_checkpoints(spark, sf001, run_ts="2001-01-01 00:00:00")
+    landed = read_table(spark, sf001, "api_messages").where("id IS NOT NULL").select("channel_id").distinct()
+    assert found.join(landed, "channel_id").where("last_download_date <> timestamp'2001-01-01'").count() == 0
+
+
+def test_folder_without_rows_is_an_empty_table(spark):
+    path = tempfile.mkdtemp(prefix="unfinished-")
+    batch = spark.createDataFrame([(1, 2)], "channel_id bigint, id bigint")
+    append_new(batch.limit(0), path, ["channel_id", "id"], partition_by=["channel_id"])
+    append_new(batch, path, ["channel_id", "id"], partition_by=["channel_id"], prune=True)
+    assert read_or_empty(spark, path, batch.schema).count() == 1
 
 
 def stored_keys_once(spark, path, key):
@@ -65,6 +87,16 @@ def test_archive_rerun_and_batch_split(spark, sf001):
     assert rows(archive.archive_ingest(early, catalog, reg, split)) == first
 
 
+def test_archive_after_a_batch_of_broken_records(spark, sf001):
+    from chatlytics.plans import archive
+    recs = read_table(spark, sf001, "api_messages").limit(500)
+    others = [read_table(spark, sf001, t) for t in ("channel_catalog", "crawl_checkpoints")]
+    store = tempfile.mkdtemp(prefix="archive-")
+    broken = recs.limit(3).withColumn("id", F.lit(None).cast("bigint"))
+    assert not rows(archive.archive_ingest(broken, *others, store))
+    assert rows(archive.archive_ingest(recs, *others, store))
+
+
 def test_crawl_rerun_into_same_store(spark, sf001):
     from chatlytics.plans import crawl
     store = tempfile.mkdtemp(prefix="crawl-")
