@@ -28,6 +28,11 @@ SAMPLES = BANDS * BAND
 # Pairs that agree on fewer samples are not compared; one at the threshold
 # agrees on fewer with a probability of 0.004.
 LEAST_AGREEMENT = 14
+# Sums of weights may be off by this share.
+ROUNDING = 1e-5
+# Two texts are similar enough only if they share this part of their summed weights.
+LEAST_SHARED = SIMILARITY / (1 + SIMILARITY) - ROUNDING
+LEAST_REST = 2 * LEAST_SHARED
 # Words are counted in this many classes of their hash, at every corpus size.
 WORD_CLASSES = 1 << 16
 DRAWS = 1 << 16
@@ -150,14 +155,56 @@ def _compare(weights: np.ndarray):
     return run
 
 
+def contested_shingles(texts: DataFrame, contested: DataFrame, weights: np.ndarray) -> DataFrame:
+    """New, finer buckets for texts whose band buckets still hold several classes.
+
+    ``contested`` has ``id``, ``class_id`` and ``central``.  With its shingles in order
+    of how few contested texts have them, a text must share one of its first with
+    every text that is similar enough: those after them weigh too little.  Texts
+    of one family thus part by their own changes, not by what all have in common.
+    ``rest`` is the share of a text's weight from the bucket's shingle on, which is
+    all that it can have in common with texts it did not meet at an earlier one.
+    """
+    def shingle(batches):
+        shingler = Shingler(weights)
+        for batch, found in text_slices(batches, SLICE):
+            owner, value, weight = shingler.shingles(found)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(value.view(np.int64)),
+                                              pa.array(weight.astype(np.float64))], names=["id", "bucket", "weight"])
+
+    shingles = cut_lineage(texts.select("id", "text").join(contested.select("id"), "id")
+                           .mapInArrow(shingle, "id long, bucket long, weight double"), "shingles")
+    spread = shingles.groupBy("bucket").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("id")
+    running = whole.orderBy("n", "bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = (shingles.join(spread, "bucket")
+             .withColumn("before", F.sum("weight").over(running) - F.col("weight"))
+             .withColumn("total", F.sum("weight").over(whole))
+             .withColumn("rest", 1 - F.col("before") / F.col("total"))
+             .where((F.col("rest") >= SIMILARITY - ROUNDING) & (F.col("n") > 1)))
+    return first.select("id", "bucket", "rest", "total").join(contested, "id")
+
+
+def in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one class and a text that could still find a partner.
+
+    The lighter text of a similar pair has at least the share ``LEAST_REST`` left.
+    """
+    mixed = (members.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+                                           F.max("rest").alias("rest"))
+             .where((F.col("low") < F.col("high")) & (F.col("rest") >= LEAST_REST)).select("bucket"))
+    return members.join(mixed, "bucket")
+
+
 def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
     """Links ``a``, ``b`` between documents of different texts that are similar enough, and their classes.
 
     Members of a band's bucket are compared with the bucket's most central text.  A
     bucket is settled once all its members are of one class, as further links
-    could not change that.  In the others, members are compared with more and
-    more leaders of other classes, until all are compared.  A bucket of near
-    copies is thus settled with about one pair per member.
+    could not change that; a bucket of near copies thus takes about one pair per
+    member.  Texts of the other buckets are dealt into finer ones by
+    :func:`contested_shingles`, where members are compared with more and more
+    leaders of other classes, until all are compared.
     """
     spark = docs.sparkSession
     buckets = cut_lineage(signatures.select("id", F.posexplode("bands").alias("band", "key"))
@@ -166,15 +213,18 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -
     shared = cut_lineage(buckets.join(crowded, "bucket"), "shared")
     # The text that others were copied from shares its bands with the most texts.
     central = shared.groupBy("id").agg(F.sum("n").alias("central"))
-    members = cut_lineage(shared.drop("n").join(central, "id").withColumn("class_id", F.col("id")), "members")
+    members = cut_lineage(shared.drop("n").join(central, "id").withColumns(
+        {"class_id": F.col("id"), "rest": F.lit(1.0), "total": F.lit(1.0)}), "members")
     texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text")
                         .join(members.select("id").distinct(), "id")
                         .join(signatures.select("id", "samples"), "id"), "texts")
     links, leaders = None, 1
     while True:
-        order = Window.partitionBy("bucket").orderBy(F.desc("central"), "id")
+        order = Window.partitionBy("bucket").orderBy(F.desc("rest"), F.desc("central"), "id")
         lead = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
+        shared_weight = F.least(F.expr("m.rest * m.total"), F.expr("l.rest * l.total"))
         pairs = (members.alias("m").join(lead.alias("l"), "bucket").where("m.class_id <> l.class_id")
+                 .where(shared_weight >= F.expr("m.total + l.total") * LEAST_SHARED)
                  .select(F.least("m.id", "l.id").alias("a"), F.greatest("m.id", "l.id").alias("b")).distinct())
         agreeing = (pairs.join(texts.select(F.col("id").alias("a"), F.col("samples").alias("sa")), "a")
                     .join(texts.select(F.col("id").alias("b"), F.col("samples").alias("sb")), "b")
@@ -190,9 +240,11 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -
         # The leaders have met everyone.
         left = (members.drop("class_id").join(lead.select("bucket", "id"), ["bucket", "id"], "left_anti")
                 .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
-        mixed = (left.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                 .where("low < high").select("bucket"))
-        path, seen = write_counted(left.join(mixed, "bucket"), "members", rows=F.count(F.lit(1)))
+        left = in_mixed_buckets(left)
+        if leaders == 1:
+            contested = cut_lineage(left.select("id", "class_id", "central").distinct(), "contested")
+            left = in_mixed_buckets(cut_lineage(contested_shingles(texts, contested, weights), "finer"))
+        path, seen = write_counted(left, "members", rows=F.count(F.lit(1)))
         if not seen["rows"]:
             return links.distinct(), classes
         members, leaders = spark.read.parquet(path), leaders * 4

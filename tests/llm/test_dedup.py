@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from chatlytics.llm.near_dedup import near_duplicates
+from chatlytics.llm.near_dedup import SIMILARITY, Shingler, near_duplicates, word_rarity
 from chatlytics.llm.substring_dedup import cut_repeated_passages, earlier_passages, remove_earlier_passages
 from chatlytics.llm.suffix_dedup import remove_repeated_strings
 
@@ -70,6 +70,28 @@ def test_near_duplicates(spark):
     assert found == {i: 0 if i == 900 else i if i > 900 else i // 10 * 10 for i, _ in rows}
 
 
+def test_classes_of_families_match_brute_force(spark):
+    """Made-up edits of two texts, most of them too far from each other but close to some."""
+    rnd = random.Random(3)
+    rows = []
+    for base in ([f"t{rnd.randrange(900)}" for _ in range(150)] for _ in range(2)):
+        for _ in range(70):
+            edits = dict.fromkeys(rnd.sample(range(150), rnd.randrange(7)))
+            rows.append((len(rows), " ".join(f"n{rnd.randrange(40)}" if i in edits else w for i, w in enumerate(base))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    owner, value, weight = Shingler(word_rarity(docs)).shingles([t for _, t in rows])
+    bags = [dict(zip(value[owner == i], weight[owner == i])) for i, _ in rows]
+    classes = [i for i, _ in rows]
+    for a, one in enumerate(bags):
+        for b, other in enumerate(bags[:a]):
+            shared = sum(min(one[s], other[s]) for s in one.keys() & other.keys())
+            if shared >= SIMILARITY * (sum(one.values()) + sum(other.values()) - shared):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    assert 2 < len(set(classes)) < 100
+    assert [r["class_id"] for r in near_duplicates(docs).orderBy("doc_id").collect()] == classes
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_strings, remove_earlier_passages, near_duplicates, earlier_passages])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
