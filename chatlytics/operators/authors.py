@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.aliases import canonical_author, load_rules
-from ..functions.text import text_value
+from ..functions.text import text_is_list, text_value
 from .common import DEFAULT_CUTOFF, ntz
 
 
@@ -46,12 +46,14 @@ def post_threads(posts: DataFrame, first_threads: DataFrame, links: DataFrame,
     """
     pairs = links.select(F.col("channel_chat_id"), F.col("group_chat_id").alias("chat_id"))
     threads = first_threads.join(pairs, "chat_id").select(
-        "channel_chat_id", "root", "size", F.col("text_key").alias("t_key"))
+        "channel_chat_id", "root", "size", F.col("text_key").alias("t_key"),
+        F.col("is_list").alias("t_is_list"))
     p = (posts.where(F.col("date") >= ntz(cutoff))
          .select(F.col("chat_id").alias("channel_chat_id"), F.col("id").alias("post_id"),
-                 "author", text_value().alias("text_key")))
+                 "author", text_value().alias("text_key"), text_is_list().alias("is_list")))
     return (p.join(threads, (p["channel_chat_id"] == threads["channel_chat_id"])
-                   & p["text_key"].eqNullSafe(threads["t_key"]))
+                   & p["text_key"].eqNullSafe(threads["t_key"])
+                   & p["is_list"].eqNullSafe(threads["t_is_list"]))
             .select(p["channel_chat_id"], "post_id", "author", "root", "size"))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import text_value
+from ..functions.text import text_is_list, text_value
 from ..session import write_counted
 from .common import DEFAULT_CUTOFF, ntz, top_k_per_group
 
@@ -221,7 +221,8 @@ def thread_text(threads: DataFrame, messages: DataFrame,
     text is joined once per thread, for the chosen member alone.
     """
     texts = recent_messages(messages, cutoff, ["chat_id", "id", "text", "text_parts"],
-                            deduplicated).select("chat_id", "id", text_value().alias("text_key"))
+                            deduplicated).select("chat_id", "id", text_value().alias("text_key"),
+                                                 text_is_list().alias("is_list"))
     has_text = texts.where(F.col("text_key").isNotNull()).select("chat_id", "id",
                                                                  F.lit(True).alias("has_text"))
     pick = (threads.join(has_text, MESSAGE_KEY, "left")
@@ -232,7 +233,7 @@ def thread_text(threads: DataFrame, messages: DataFrame,
     # The chosen member always has text, so rows without it never cross the
     # shuffle of this join.
     return (pick.join(texts.where(F.col("text_key").isNotNull()), MESSAGE_KEY, "left")
-            .select("chat_id", "root", "size", "text_key"))
+            .select("chat_id", "root", "size", "text_key", "is_list"))
 
 
 def first_thread_per_text(summary: DataFrame) -> DataFrame:
@@ -243,9 +244,9 @@ def first_thread_per_text(summary: DataFrame) -> DataFrame:
     chat, so the lowest root and its size are two fixed-width picks, which
     Spark aggregates by hashing.
     """
-    return (summary.groupBy("chat_id", "text_key")
+    return (summary.groupBy("chat_id", "text_key", "is_list")
             .agg(F.min("root").alias("root"), F.min_by("size", "root").alias("size"))
-            .select("chat_id", "root", "size", "text_key"))
+            .select("chat_id", "root", "size", "text_key", "is_list"))
 
 
 def thread_depths(threads: DataFrame) -> DataFrame:

@@ -58,14 +58,18 @@ def most_replied_posts(spark: SparkSession, base: str, k: int = 20,
     return threads.most_replied_posts(thread_sizes(spark, base), link_prefix, k)
 
 
+def _summaries(spark: SparkSession, base: str) -> DataFrame:
+    return threads.thread_text(reply_threads(spark, base), _group(spark, base))
+
+
 def thread_text(spark: SparkSession, base: str) -> DataFrame:
     """Each thread's size and identifying text."""
-    return threads.thread_text(reply_threads(spark, base), _group(spark, base))
+    return _summaries(spark, base).drop("is_list")
 
 
 def first_thread_per_text(spark: SparkSession, base: str) -> DataFrame:
     """One thread per distinct thread text, the lowest root."""
-    return threads.first_thread_per_text(thread_text(spark, base))
+    return threads.first_thread_per_text(_summaries(spark, base)).drop("is_list")
 
 
 def thread_depths(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +117,7 @@ def author_share(spark: SparkSession, base: str) -> DataFrame:
 def post_threads(spark: SparkSession, base: str) -> DataFrame:
     """Channel posts matched to the discussion threads they started."""
     return authors.post_threads(read_table(spark, base, "channel_posts"),
-                                first_thread_per_text(spark, base), _links(spark, base))
+                                threads.first_thread_per_text(_summaries(spark, base)), _links(spark, base))
 
 
 def comments_by_author(spark: SparkSession, base: str) -> DataFrame:

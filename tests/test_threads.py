@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatlytics.functions.text import text_is_list, text_value
 from chatlytics.operators import activity, authors, threads
 
 MSG_SCHEMA = ("chat_id bigint, id bigint, type string, date timestamp_ntz, sender string, "
@@ -139,3 +140,20 @@ def test_cycles_end(spark):
     roots = spark.createDataFrame([(1, 3), (1, 5)], "chat_id bigint, id bigint")
     got = {(r.root, r.id, r.depth) for r in threads.thread_membership(nodes, roots).collect()}
     assert got == brute_force(msgs, {3, 5})
+
+
+def test_a_string_that_reads_like_a_segment_list_is_another_text(spark):
+    schema = ("chat_id bigint, root bigint, size bigint, text string, "
+              "text_parts array<struct<type:string,text:string>>")
+    rows = [(1, 1, 3, '[{"type":"bold","text":"hi"}]', None), (1, 2, 4, None, [("bold", "hi")]), (1, 3, 5, "", [])]
+    summary = spark.createDataFrame(rows, schema).select(
+        "chat_id", "root", "size", text_value().alias("text_key"), text_is_list().alias("is_list"))
+    kept = threads.first_thread_per_text(summary)
+    assert sorted(r.root for r in kept.collect()) == [1, 2, 3]
+    posts = spark.createDataFrame([(9, r[1] + 10, "ann", *r[3:]) for r in rows],
+                                  "chat_id bigint, id bigint, author string, text string, "
+                                  "text_parts array<struct<type:string,text:string>>"
+                                  ).withColumn("date", F.to_timestamp_ntz(F.lit("2022-02-01 00:00:00")))
+    links = spark.createDataFrame([(9, 1)], "channel_chat_id bigint, group_chat_id bigint")
+    matched = authors.post_threads(posts, kept, links).collect()
+    assert sorted((r.post_id, r.root) for r in matched) == [(11, 1), (12, 2), (13, 3)]
