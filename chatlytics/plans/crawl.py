@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import network as N
 from ..operators import registry as R
 from ..schemas import REGISTRY_SCHEMA, VISIT_SCHEMA
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..storage import append_new, read_or_empty
 from ..tables import read_table
 from .registry import DEFAULT_RUN_TS
@@ -32,12 +32,13 @@ RESOLUTION_SCHEMA = ("channel_id bigint, status string, error string, username s
 
 def record_resolutions(spark: SparkSession, resolved: DataFrame, denied: DataFrame,
                        store: str) -> DataFrame:
-    """Append resolutions and newly private ids; return the resolutions."""
+    """Append resolutions and newly private ids; return this run's resolutions, one per channel."""
+    resolved = cut_lineage(resolved, "resolved")
     append_new(resolved, f"{store}/resolutions", ["channel_id", "status"])
     private = (resolved.where(F.col("status") == "private").select("channel_id")
                .join(denied.select("channel_id"), "channel_id", "left_anti"))
     append_new(private, f"{store}/deny_list", ["channel_id"])
-    return spark.read.parquet(f"{store}/resolutions").select(*resolved.columns)
+    return resolved
 
 
 def forward_crawl(records: DataFrame, catalog: DataFrame, deny_lines: DataFrame,

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chatlytics.plans.crawl import record_resolutions
 from chatlytics.plans import registry
 from chatlytics.storage import append_new, read_or_empty
 from chatlytics.tables import read_table, table_path
@@ -107,3 +108,12 @@ def test_crawl_rerun_into_same_store(spark, sf001):
     assert stored_keys_once(spark, f"{store}/crawl_visits", ["run_id", "channel_id"])
     runs = spark.read.parquet(f"{store}/crawl_visits").select("run_id").distinct().count()
     assert runs == 1
+
+
+def test_a_changed_status_gives_one_resolution_per_channel(spark, tmp_path):
+    schema = "channel_id bigint, status string, error string, username string, title string"
+    denied = spark.createDataFrame([], "channel_id bigint")
+    for status in ("failed", "ok", "failed"):
+        resolved = spark.createDataFrame([(1, status, None, None, "a"), (2, "private", None, None, None)], schema)
+        found = record_resolutions(spark, resolved, denied, str(tmp_path)).orderBy("channel_id").collect()
+        assert [(r.channel_id, r.status) for r in found] == [(1, status), (2, "private")]
