@@ -10,7 +10,6 @@ is then computed exactly.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from itertools import islice, repeat
@@ -25,12 +24,8 @@ from .batches import read_corpus, text_slices
 SIMILARITY = 0.8
 # Shorter items occur by chance in clean texts.
 LEAST_WORDS = 5
-# Places of the walk that must agree, and the share of places that still agree
-# when a window is just similar enough: they fix the repetitions for RECALL.
+# Places of the walk that must agree.
 SAMPLES = 2
-AGREEMENT = 0.4
-RECALL = 0.98
-REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT ** SAMPLES))
 # Benchmark items that are sent to the tasks at once.
 BLOCK_ITEMS = 2_000
 # Window words that walk at once inside a task.
@@ -43,6 +38,17 @@ def most_edits(n_words: int) -> int:
     return int((1 - SIMILARITY) * n_words + 1e-9)
 
 
+def repetitions(n_words: np.ndarray) -> np.ndarray:
+    """Walks that find an item of ``n_words`` words in a window that is just similar enough.
+
+    The longer an item, the fewer places of a walk still agree.  In simulated
+    walks over random words with a fifth of them replaced, added or left out, 98 %
+    of the items are found after 13 walks at 20 words, 31 at 100, 49 at 200,
+    84 at 400, 149 at 800 and 267 at 1,600.
+    """
+    return 20 + n_words // 5
+
+
 def edit_distances(items: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Least edits between each item and any part of its region, and where that part ends.
 
@@ -69,36 +75,46 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         split = [(key, WORD.findall((text or "").lower())) for key, text in items]
         split = [(key, words) for key, words in split if len(words) >= LEAST_WORDS]
+        # Windows of similar length walk together.
+        split.sort(key=lambda item: len(item[1]))
         self.keys = np.array([key for key, _ in split], np.int64)
         self.numbers = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in split for w in ws}))}
         self.sizes = np.array([len(ws) for _, ws in split], np.int64)
         self.edits = np.array([most_edits(n) for n in self.sizes], np.int64)
-        self.words = np.zeros((len(split), int(self.sizes.max(initial=1))), np.int32)
+        self.repetitions = repetitions(self.sizes)
+        self.words = np.full((len(split), int(self.sizes.max(initial=1))), -1, np.int32)
         for row, (_, ws) in enumerate(split):
             self.words[row, :len(ws)] = [self.numbers[w] for w in ws]
-        random = np.random.default_rng(7)
-        steps = 2 * self.words.shape[1]
-        # Whether the walk moves on after a step, by repetition, step and word.
-        self.moves = random.integers(0, 2, (REPETITIONS, steps, len(self.numbers) + 2), np.int8)
-        self.places = random.random((REPETITIONS, SAMPLES))
         self.walked = self.walk(self.words, np.arange(len(split))) if len(split) else None
         self.seeds = self._seeds()
 
     def walk(self, windows: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """The words met at the sampled places: array (repetition, window, sample)."""
+        """The words met at the sampled places: array (repetition, window, sample).
+
+        Windows of shorter items take fewer repetitions; the rest of theirs is 0.
+        """
         count, width = windows.shape
-        padded = np.column_stack([windows, np.full(count, len(self.numbers) + 1, windows.dtype)])
+        padded = np.column_stack([windows, np.full(count, -1, windows.dtype)]).astype(np.uint32)
         flat, start = padded.ravel(), np.arange(count) * (width + 1)
-        met = np.zeros((REPETITIONS, count, SAMPLES), np.int32)
-        for r in range(REPETITIONS):
+        most = int(self.repetitions[item].max(initial=0))
+        met = np.zeros((most, count, SAMPLES), np.uint32)
+        for r in range(most):
+            random = np.random.default_rng((7, r))
+            places = random.random(SAMPLES)
+            # Whether the walk moves on after a step is a random bit of the step and the word.
+            factor, shift = random.integers(0, 2**64, (2 * width, 2), np.uint64).T
+            walking = np.flatnonzero(self.repetitions[item] > r)
             # Items take 2 steps a word on average; places are spread over those.
-            wanted = (self.places[r] * 2 * self.sizes[item, None]).astype(np.int64)
-            at = np.zeros(count, np.int64)
+            wanted = (places * 2 * self.sizes[item[walking], None]).astype(np.int64)
+            first, at = start[walking], np.zeros(len(walking), np.int64)
+            seen = np.zeros((len(walking), SAMPLES), np.uint32)
             for step in range(int(wanted.max(initial=-1)) + 1):
-                word = flat[start + at]
+                word = flat[first + at]
                 for sample in range(SAMPLES):
-                    np.copyto(met[r, :, sample], word, where=wanted[:, sample] == step)
-                at = np.minimum(at + self.moves[r, step][word], width)
+                    np.copyto(seen[:, sample], word, where=wanted[:, sample] == step)
+                moves = (word * factor[step] + shift[step]) >> np.uint64(63)
+                at = np.minimum(at + moves.astype(np.int64), width)
+            met[r, walking] = seen
         return met
 
     def _seeds(self) -> list[tuple]:
@@ -162,7 +178,8 @@ class ItemIndex:
             i, s, low, high = item[part], start[part], owner_start[part], owner_end[part]
             window = self._cut(words, s, self.sizes[i], width, low, high)
             met = self.walk(window, i)
-            near = np.flatnonzero((met == self.walked[:, i]).all(axis=2).any(axis=0))
+            agree = (met == self.walked[:len(met), i]).all(axis=2)
+            near = np.flatnonzero((agree & (np.arange(len(met))[:, None] < self.repetitions[i])).any(axis=0))
             if not len(near):
                 continue
             i, s, low, high = i[near], s[near], low[near], high[near]

@@ -100,3 +100,18 @@ def test_benchmark_items_with_edits(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame(benchmark, "item_id long, text string")).collect()}
     assert found <= wanted and len(found) >= 0.9 * len(wanted)
+
+
+@pytest.mark.parametrize("length", [200, 400])
+def test_long_benchmark_items_with_edits(spark, length):
+    """A fifth of each item's words, which are made up, is replaced."""
+    rnd = random.Random(length)
+    items = [[f"q{rnd.randrange(3000)}" for _ in range(length)] for _ in range(100)]
+    docs = []
+    for i, item in enumerate(items):
+        changed = dict.fromkeys(rnd.sample(range(length), length // 5), "other")
+        docs.append((i, " ".join(["before", *(changed.get(k, w) for k, w in enumerate(item)), "after"])))
+    found = {(r["doc_id"], r["item_id"], r["n_edits"]) for r in find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()}
+    assert found <= {(i, i, length // 5) for i in range(100)} and len(found) >= 96
