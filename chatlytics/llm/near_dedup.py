@@ -196,8 +196,8 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
-def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> tuple[DataFrame, DataFrame]:
-    """Links ``a``, ``b`` between documents of different texts that are similar enough, and their classes.
+def similar_classes(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Classes of the documents whose text is similar enough to another text: ``id``, ``class_id``.
 
     Members of a band's bucket are compared with the bucket's most central text.  A
     bucket is settled once all its members are of one class, as further links
@@ -246,7 +246,7 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -
             left = in_mixed_buckets(cut_lineage(contested_shingles(texts, contested, weights), "finer"))
         path, seen = write_counted(left, "members", rows=F.count(F.lit(1)))
         if not seen["rows"]:
-            return links.distinct(), classes
+            return classes
         members, leaders = spark.read.parquet(path), leaders * 4
 
 
@@ -275,9 +275,8 @@ def connected_classes(links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of every document.
 
-    Returns ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its class) and
-    ``n_links``, how many other texts it was found similar to.  Copies of one
-    text always share a class.  Texts without a word, also null ones, are
+    Returns ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class.
+    Copies of one text always share a class.  Texts without a word, also null ones, are
     classes of their own.  ``doc_id`` must be unique; rows without one are left out.
     """
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -301,13 +300,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")))
     band = lambda b: F.xxhash64(*(F.col("samples")[b * BAND + i] for i in range(BAND)))
     originals = cut_lineage(copies.withColumn("bands", F.array(*(band(b) for b in range(BANDS)))), "originals")
-    links, classes = similar_pairs(rows, originals, weights)
-    degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links")))
-    of_text = (originals.select("text_key", "id").join(classes, "id", "left").join(degree, "id", "left")
-               .select("text_key", F.coalesce("class_id", "id").alias("class_id"),
-                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    of_text = (originals.select("text_key", "id").join(similar_classes(rows, originals, weights), "id", "left")
+               .select("text_key", F.coalesce("class_id", "id").alias("class_id")))
     return signed.select("doc_id", "text_key").join(of_text, "text_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

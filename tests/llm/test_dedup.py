@@ -70,6 +70,12 @@ def test_near_duplicates(spark):
     assert found == {i: 0 if i == 900 else i if i > 900 else i // 10 * 10 for i, _ in rows}
 
 
+def test_classes_come_without_partial_counts(spark):
+    """Only the links that form a class are looked for, so none are counted."""
+    docs = spark.createDataFrame([(i, f"one two three four five {'six ' * 50}") for i in range(3)], "doc_id long, text string")
+    assert near_duplicates(docs).columns == ["doc_id", "class_id"]
+
+
 def test_classes_of_families_match_brute_force(spark):
     """Made-up edits of two texts, most of them too far from each other but close to some."""
     rnd = random.Random(3)
