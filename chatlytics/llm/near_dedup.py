@@ -276,8 +276,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of every document.
 
     Returns ``doc_id`` and ``class_id``, the smallest ``doc_id`` of its class.
-    Copies of one text always share a class.  Texts without a word, also null ones, are
-    classes of their own.  ``doc_id`` must be unique; rows without one are left out.
+    Copies of one text always share a class.  A text without a word shares
+    one only with its copies; null and empty texts are classes of their own.  ``doc_id`` must be unique; rows without one are left out.
     """
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     weights = word_rarity(rows)
@@ -288,9 +288,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         def signatures(texts: list) -> dict:
             picked = sampler.sample(len(texts), *shingler.shingles(texts)).view(np.int32)
             empty = ~picked.any(axis=1)
-            keys = [None if e else xxhash.xxh128_digest(t.encode("utf-8", "surrogatepass"))
-                    for e, t in zip(empty, texts)]
-            return {"text_key": keys, "samples": list(picked)}
+            keys = [xxhash.xxh128_digest(t.encode("utf-8", "surrogatepass")) if t else None for t in texts]
+            return {"text_key": keys, "samples": [None if e else p for e, p in zip(empty, picked)]}
 
         return signatures
 
@@ -299,7 +298,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = (signed.where("text_key IS NOT NULL").groupBy("text_key")
               .agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")))
     band = lambda b: F.xxhash64(*(F.col("samples")[b * BAND + i] for i in range(BAND)))
-    originals = cut_lineage(copies.withColumn("bands", F.array(*(band(b) for b in range(BANDS)))), "originals")
+    # Texts without a word have no samples and meet no others.
+    bands = F.when(F.col("samples").isNotNull(), F.array(*(band(b) for b in range(BANDS))))
+    originals = cut_lineage(copies.withColumn("bands", bands), "originals")
     of_text = (originals.select("text_key", "id").join(similar_classes(rows, originals, weights), "id", "left")
                .select("text_key", F.coalesce("class_id", "id").alias("class_id")))
     return signed.select("doc_id", "text_key").join(of_text, "text_key", "left").select(

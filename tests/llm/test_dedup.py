@@ -70,6 +70,12 @@ def test_near_duplicates(spark):
     assert found == {i: 0 if i == 900 else i if i > 900 else i // 10 * 10 for i, _ in rows}
 
 
+def test_copies_without_words_share_a_class(spark):
+    texts = ["...", "!?", "...", "🎉🎉", "🎉🎉", " ", "", "", None, None, "a word"]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["class_id"] for r in found.orderBy("doc_id").collect()] == [0, 1, 0, 3, 3, 5, 6, 7, 8, 9, 10]
+
+
 def test_classes_come_without_partial_counts(spark):
     """Only the links that form a class are looked for, so none are counted."""
     docs = spark.createDataFrame([(i, f"one two three four five {'six ' * 50}") for i in range(3)], "doc_id long, text string")
