@@ -10,6 +10,7 @@ and the pairs that are similar enough link documents to classes.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, write_counted
-from .batches import map_texts, read_corpus, text_slices
+from .batches import read_corpus, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -33,18 +34,35 @@ ROUNDING = 1e-5
 # Two texts are similar enough only if they share this part of their summed weights.
 LEAST_SHARED = SIMILARITY / (1 + SIMILARITY) - ROUNDING
 LEAST_REST = 2 * LEAST_SHARED
-# Words are counted in this many classes of their hash, at every corpus size.
-WORD_CLASSES = 1 << 16
+# Every task knows the counts of at most so many words; those of rarer ones come with the texts.
+FREQUENT_WORDS = 1 << 18
 DRAWS = 1 << 16
 REMEMBERED = 400_000
 SLICE = 1_000_000
 WORD = re.compile(r"\w+")
+RARE = "doc_id long, rare array<struct<word: long, weight: float>>"
+
+
+class WordWeights(NamedTuple):
+    """Weights of the frequent words, by ascending hash, and the weight of a word that one text has."""
+
+    words: np.ndarray
+    weights: np.ndarray
+    single: np.float32
+
+
+def look_up(words: np.ndarray, weights: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
+    """Weights of the ``wanted`` words, and ``default`` for those that aren't among ``words``."""
+    if not len(words):
+        return np.broadcast_to(default, wanted.shape)
+    at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+    return np.where(words[at] == wanted, weights[at], default)
 
 
 class Shingler:
     """Turns texts into weighted shingles; one per task."""
 
-    def __init__(self, weights: np.ndarray | None = None):
+    def __init__(self, weights: WordWeights | None = None):
         self.weights, self.known = weights, {}
 
     def words(self, texts: list) -> list[np.ndarray]:
@@ -56,10 +74,11 @@ class Shingler:
             self.known[word] = xxhash.xxh64_intdigest(word)
         return [np.fromiter(map(self.known.__getitem__, ws), np.uint64, len(ws)) for ws in found]
 
-    def shingles(self, texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def shingles(self, texts: list, rare: pa.ListArray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, hash and weight of every distinct shingle, by text.
 
-        A text of one to four words is a single shingle.
+        A text of one to four words is a single shingle.  ``rare`` has the
+        weights of the texts' words that are neither frequent nor in one text only.
         """
         # Short texts are filled up with zeros, which no word hashes to.
         words = [np.pad(w, (0, SHINGLE - len(w))) if 0 < len(w) < SHINGLE else w for w in self.words(texts)]
@@ -70,7 +89,11 @@ class Shingler:
         flat = np.concatenate(words)
         skipped = np.cumsum([len(w) - s for w, s in zip(words, sizes)]) - [len(w) - s for w, s in zip(words, sizes)]
         at = np.arange(len(owner)) + skipped[owner]
-        rarity = self.weights[(flat & np.uint64(WORD_CLASSES - 1)).astype(np.int64)]
+        rarity = look_up(self.weights.words, self.weights.weights, flat, self.weights.single)
+        if rare is not None:
+            word, own = (part.to_numpy(zero_copy_only=False) for part in rare.flatten().flatten())
+            word, first = np.unique(word.view(np.uint64), return_index=True)
+            rarity = look_up(word, own[first], flat, rarity)
         value, weight = np.zeros(len(at), np.uint64), np.zeros(len(at), np.float32)
         for i in range(SHINGLE):
             value = (value ^ flat[at + i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -114,32 +137,57 @@ class WeightedSampler:
         return picked
 
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """Weight of each word class: the logarithm of how few texts have one of its words."""
+def word_rarity(docs: DataFrame) -> tuple[WordWeights, DataFrame]:
+    """Weight of each word: the logarithm of how few texts have it.
+
+    Returns the frequent words' weights, and for each ``doc_id`` the array
+    ``rare`` with ``word`` and ``weight`` of its other words that several texts have.
+    """
     def count(batches):
-        shingler, total = Shingler(), np.zeros(WORD_CLASSES, np.int64)
-        for _, texts in text_slices(batches, SLICE):
-            for words in shingler.words(texts):
-                total[np.unique(words & np.uint64(WORD_CLASSES - 1)).astype(np.int64)] += 1
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["class", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    texts = docs.where("text IS NOT NULL").count()
-    weights = np.full(WORD_CLASSES, np.log1p(max(1, texts)), np.float32)
-    for row in counts.collect():
-        weights[row["class"]] = np.log1p(texts / row["n"])
-    return weights
-
-
-def _compare(weights: np.ndarray):
+        shingler = Shingler()
+        for _, texts in text_slices(batches):
+            words, n = np.unique(np.concatenate([np.unique(ws) for ws in shingler.words(texts)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    counts = cut_lineage(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
+                         .agg(F.sum("n").alias("n")), "words").withColumn("level", F.floor(F.log2("n") * 4))
+    texts = max(1, docs.where("text IS NOT NULL").count())
+    least, left, between = 0, FREQUENT_WORDS, False
+    for row in counts.groupBy("level").agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+        left -= row["n"]
+        if left < 0:
+            least, between = max(least, row["level"] + 1), between or row["level"] > 0
+    found = counts.where(F.col("level") >= least).select("word", "n").toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(words)
+    weights = WordWeights(words[order], np.log1p(texts / n[order]).astype(np.float32), np.float32(np.log1p(texts)))
+    if not between:
+        return weights, docs.sparkSession.createDataFrame([], RARE)
+
+    def others(batches):
+        shingler = Shingler()
+        for batch, found in text_slices(batches):
+            words = [np.unique(ws) for ws in shingler.words(found)]
+            owner, flat = np.repeat(np.arange(len(words)), [len(ws) for ws in words]), np.concatenate(words)
+            other = look_up(weights.words, weights.weights, flat, np.float32(0)) == 0
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner[other])),
+                                              pa.array(flat[other].view(np.int64))], names=["doc_id", "word"])
+
+    shared = counts.where((F.col("level") < least) & (F.col("n") > 1)).select(
+        "word", F.log1p(F.lit(texts) / F.col("n")).cast("float").alias("weight"))
+    return weights, cut_lineage(docs.select("doc_id", "text").mapInArrow(others, "doc_id long, word long")
+                                .join(shared, "word").groupBy("doc_id")
+                                .agg(F.collect_list(F.struct("word", "weight")).alias("rare")), "rare")
+
+
+def _compare(weights: WordWeights):
     """Weighted Jaccard similarity of the columns ``text`` and ``other`` of each batch."""
     def run(batches):
         shingler = Shingler(weights)
         for batch, texts in text_slices(batches, SLICE):
             sides = []
             for part in (texts, batch.column("other").to_pylist()):
-                owner, value, weight = shingler.shingles(part)
+                owner, value, weight = shingler.shingles(part, batch.column("rare"))
                 sides.append((owner, value, weight, np.bincount(owner, weight, len(texts))))
             owner = np.concatenate([s[0] for s in sides])
             value = np.concatenate([s[1] for s in sides])
@@ -155,7 +203,7 @@ def _compare(weights: np.ndarray):
     return run
 
 
-def contested_shingles(texts: DataFrame, contested: DataFrame, weights: np.ndarray) -> DataFrame:
+def contested_shingles(texts: DataFrame, contested: DataFrame, weights: WordWeights) -> DataFrame:
     """New, finer buckets for texts whose band buckets still hold several classes.
 
     ``contested`` has ``id``, ``class_id`` and ``central``.  With its shingles in order
@@ -168,11 +216,11 @@ def contested_shingles(texts: DataFrame, contested: DataFrame, weights: np.ndarr
     def shingle(batches):
         shingler = Shingler(weights)
         for batch, found in text_slices(batches, SLICE):
-            owner, value, weight = shingler.shingles(found)
+            owner, value, weight = shingler.shingles(found, batch.column("rare"))
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(value.view(np.int64)),
                                               pa.array(weight.astype(np.float64))], names=["id", "bucket", "weight"])
 
-    shingles = cut_lineage(texts.select("id", "text").join(contested.select("id"), "id")
+    shingles = cut_lineage(texts.select("id", "text", "rare").join(contested.select("id"), "id")
                            .mapInArrow(shingle, "id long, bucket long, weight double"), "shingles")
     spread = shingles.groupBy("bucket").agg(F.count("*").alias("n"))
     whole = Window.partitionBy("id")
@@ -196,7 +244,7 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
-def similar_classes(docs: DataFrame, signatures: DataFrame, weights: np.ndarray) -> DataFrame:
+def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights, rare: DataFrame) -> DataFrame:
     """Classes of the documents whose text is similar enough to another text: ``id``, ``class_id``.
 
     Members of a band's bucket are compared with the bucket's most central text.  A
@@ -217,7 +265,8 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: np.ndarray)
         {"class_id": F.col("id"), "rest": F.lit(1.0), "total": F.lit(1.0)}), "members")
     texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text")
                         .join(members.select("id").distinct(), "id")
-                        .join(signatures.select("id", "samples"), "id"), "texts")
+                        .join(signatures.select("id", "samples"), "id")
+                        .join(rare.withColumnRenamed("doc_id", "id"), "id", "left"), "texts")
     links, leaders = None, 1
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("rest"), F.desc("central"), "id")
@@ -230,9 +279,11 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: np.ndarray)
                     .join(texts.select(F.col("id").alias("b"), F.col("samples").alias("sb")), "b")
                     .where(F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
                            >= LEAST_AGREEMENT).select("a", "b"))
-        found = cut_lineage(agreeing.join(texts.select(F.col("id").alias("a"), "text"), "a")
-                            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-                            .select("a", "b", "text", "other")
+        found = cut_lineage(agreeing.join(texts.select(F.col("id").alias("a"), "text", F.col("rare").alias("ra")), "a")
+                            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other"),
+                                               F.col("rare").alias("rb")), "b")
+                            .select("a", "b", "text", "other",
+                                    F.concat(*(F.coalesce(r, F.array()) for r in ("ra", "rb"))).alias("rare"))
                             .mapInArrow(_compare(weights), "a long, b long, similarity double")
                             .where(F.col("similarity") >= SIMILARITY), "links")
         links = found if links is None else links.unionByName(found)
@@ -280,20 +331,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one only with its copies; null and empty texts are classes of their own.  ``doc_id`` must be unique; rows without one are left out.
     """
     rows = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    weights = word_rarity(rows)
+    weights, rare = word_rarity(rows)
 
-    def sign():
+    def sign(batches):
         shingler, sampler = Shingler(weights), WeightedSampler()
-
-        def signatures(texts: list) -> dict:
-            picked = sampler.sample(len(texts), *shingler.shingles(texts)).view(np.int32)
-            empty = ~picked.any(axis=1)
+        for batch, texts in text_slices(batches):
+            picked = sampler.sample(len(texts), *shingler.shingles(texts, batch.column("rare"))).view(np.int32)
             keys = [xxhash.xxh128_digest(t.encode("utf-8", "surrogatepass")) if t else None for t in texts]
-            return {"text_key": keys, "samples": [None if e else p for e, p in zip(empty, picked)]}
-
-        return signatures
+            samples = [p if p.any() else None for p in picked]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()),
+                                              pa.array(samples, pa.list_(pa.int32()))],
+                                             names=["doc_id", "text_key", "samples"])
 
-    signed = cut_lineage(map_texts(rows, sign, "text_key binary, samples array<int>"), "signatures")
+    signed = cut_lineage(rows.join(rare, "doc_id", "left").mapInArrow(
+        sign, "doc_id long, text_key binary, samples array<int>"), "signatures")
     # One document stands for all copies of its text.
     copies = (signed.where("text_key IS NOT NULL").groupBy("text_key")
               .agg(F.min("doc_id").alias("id"), F.first("samples").alias("samples")))
@@ -301,7 +352,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Texts without a word have no samples and meet no others.
     bands = F.when(F.col("samples").isNotNull(), F.array(*(band(b) for b in range(BANDS))))
     originals = cut_lineage(copies.withColumn("bands", bands), "originals")
-    of_text = (originals.select("text_key", "id").join(similar_classes(rows, originals, weights), "id", "left")
+    of_text = (originals.select("text_key", "id").join(similar_classes(rows, originals, weights, rare), "id", "left")
                .select("text_key", F.coalesce("class_id", "id").alias("class_id")))
     return signed.select("doc_id", "text_key").join(of_text, "text_key", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -1,12 +1,14 @@
 """Deduplication against brute force, on small made-up texts with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
 
+from chatlytics.llm import near_dedup
 from chatlytics.llm.near_dedup import SIMILARITY, Shingler, near_duplicates, word_rarity
 from chatlytics.llm.substring_dedup import cut_repeated_passages, earlier_passages, remove_earlier_passages
 from chatlytics.llm.suffix_dedup import remove_repeated_strings
@@ -82,7 +84,17 @@ def test_classes_come_without_partial_counts(spark):
     assert near_duplicates(docs).columns == ["doc_id", "class_id"]
 
 
-def test_classes_of_families_match_brute_force(spark):
+def test_words_weigh_by_the_texts_that_have_them(spark):
+    rnd = random.Random(6)
+    texts = [[f"t{n}" for n in rnd.sample(range(60_000), 5)] for _ in range(20_000)]
+    spread = Counter(w for ws in texts for w in ws)
+    docs = spark.createDataFrame([(i, " ".join(ws)) for i, ws in enumerate(texts)], "doc_id long, text string")
+    _, _, weight = Shingler(word_rarity(docs)[0]).shingles([" ".join(ws) for ws in texts])
+    assert weight == pytest.approx([sum(math.log1p(len(texts) / spread[w]) for w in ws) / 5 for ws in texts], rel=1e-5)
+
+
+@pytest.mark.parametrize("frequent", [near_dedup.FREQUENT_WORDS, 50])
+def test_classes_of_families_match_brute_force(spark, monkeypatch, frequent):
     """Made-up edits of two texts, most of them too far from each other but close to some."""
     rnd = random.Random(3)
     rows = []
@@ -91,7 +103,7 @@ def test_classes_of_families_match_brute_force(spark):
             edits = dict.fromkeys(rnd.sample(range(150), rnd.randrange(7)))
             rows.append((len(rows), " ".join(f"n{rnd.randrange(40)}" if i in edits else w for i, w in enumerate(base))))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    owner, value, weight = Shingler(word_rarity(docs)).shingles([t for _, t in rows])
+    owner, value, weight = Shingler(word_rarity(docs)[0]).shingles([t for _, t in rows])
     bags = [dict(zip(value[owner == i], weight[owner == i])) for i, _ in rows]
     classes = [i for i, _ in rows]
     for a, one in enumerate(bags):
@@ -101,6 +113,7 @@ def test_classes_of_families_match_brute_force(spark):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if c == high else c for c in classes]
     assert 2 < len(set(classes)) < 100
+    monkeypatch.setattr(near_dedup, "FREQUENT_WORDS", frequent)
     assert [r["class_id"] for r in near_duplicates(docs).orderBy("doc_id").collect()] == classes
 
 
