@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from .batches import read_corpus, text_slices
 
 SIMILARITY = 0.8
-# Shorter items occur by chance in clean texts.
-LEAST_WORDS = 5
 # Places of the walk that must agree.
 SAMPLES = 2
 # Benchmark items that are sent to the tasks at once.
@@ -31,6 +29,16 @@ BLOCK_ITEMS = 2_000
 # Window words that walk at once inside a task.
 WALKING = 2_000_000
 WORD = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD_OR_CHARACTER = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
+
+
+def split_words(text: str) -> list[str]:
+    """Words in lower case; in scripts without spaces, each character is one."""
+    return (WORD_OR_CHARACTER if HAS_UNSPACED.search(text) else WORD).findall(text.lower())
 
 
 def most_edits(n_words: int) -> int:
@@ -73,8 +81,8 @@ class ItemIndex:
     """Walks, sampled places and seeds of one block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        split = [(key, WORD.findall((text or "").lower())) for key, text in items]
-        split = [(key, words) for key, words in split if len(words) >= LEAST_WORDS]
+        split = [(key, split_words(text)) for key, text in items]
+        split = [(key, words) for key, words in split if words]
         # Windows of similar length walk together.
         split.sort(key=lambda item: len(item[1]))
         self.keys = np.array([key for key, _ in split], np.int64)
@@ -167,7 +175,10 @@ class ItemIndex:
             entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             place = np.repeat(at, counts)
             found.append(np.column_stack([owner[entry], doc[place], place - offset[entry]]))
-        return np.unique(np.concatenate(found), axis=0)
+        rows = np.unique(np.concatenate(found), axis=0)
+        # Items too short for an edit are found whole; their first place in a document is enough.
+        again = np.r_[False, (rows[1:, :2] == rows[:-1, :2]).all(axis=1)]
+        return rows[~again[:len(rows)] | (self.edits[rows[:, 0]] > 0)]
 
     def search(self, words: np.ndarray, owner_start: np.ndarray, owner_end: np.ndarray,
                item: np.ndarray, start: np.ndarray) -> Iterator[tuple]:
@@ -202,10 +213,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which documents contain which benchmark items, give or take a fifth of the item's words.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``.  Words are compared in lower case without punctuation.  Returns
+    ``text``.  Words are compared in lower case without punctuation; in scripts
+    without spaces, each character counts as a word.  Returns
     ``doc_id``, ``item_id``, ``n_edits`` and ``similarity`` of the best place,
     and ``end_word``, the position after its last word.  Null and empty texts contain nothing; items
-    under five words are left out.  A repeated document or item gives one row.
+    under five words must occur word for word.  A repeated document or item gives one row.
 
     The benchmark is read in blocks of bounded size, each of which is compared
     with all documents.
@@ -233,7 +245,7 @@ def _searcher(block: list[tuple[int, str]]):
                 continue
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             split = [np.fromiter(map(index.numbers.get, ws, repeat(0)), np.int32, len(ws))
-                     for ws in (WORD.findall(t.lower()) for t in texts)]
+                     for ws in map(split_words, texts)]
             sizes = np.array([len(w) + 1 for w in split])
             ends = np.cumsum(sizes) - 1
             starts = ends - sizes + 1

@@ -115,3 +115,12 @@ def test_long_benchmark_items_with_edits(spark, length):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()}
     assert found <= {(i, i, length // 5) for i in range(100)} and len(found) >= 96
+
+
+def test_short_and_unspaced_benchmark_items(spark):
+    docs = ["Well, two words. And two words again", "two other words", "他说今天的天气非常好我们去公园散步吧。", "words", "ไปโรงเรียนทุกวัน"]
+    items = ["Two words!", "今天的天气真的好我们去公园", "words", "天气好", "...", "โรงเรียน"]
+    found = {(r["doc_id"], r["item_id"], r["n_edits"]) for r in find_benchmark_items(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert found == {(0, 0, 0), (2, 1, 2), (0, 2, 0), (1, 2, 0), (3, 2, 0), (4, 5, 0)}
