@@ -93,7 +93,7 @@ def anchors(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, w: Windows
     size = 1
     while size < w.reach:  # the least value of ever longer stretches
         step = min(size, w.reach - size)
-        least = np.minimum(least[:len(least) - step], least[step:])
+        least = np.minimum(least[:max(0, len(least) - step)], least[step:])
         size += step
     owner = np.repeat(np.arange(len(starts)), ends - starts)
     whole = np.arange(len(least)) + w.length <= ends[owner[:len(least)]]
