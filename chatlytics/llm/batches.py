@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Characters of text handled at once inside a task; a longer single text is
 # still handled whole, in a slice of its own.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
