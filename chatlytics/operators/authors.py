@@ -6,15 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.aliases import canonical_author, load_rules
+from ..functions.aliases import canonical_names
 from ..functions.text import text_is_list, text_value
 from .common import DEFAULT_CUTOFF, ntz
 
 
 def canonical_authors(posts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct non-NULL signature with its canonical name."""
-    authors = posts.select("author").where(F.col("author").isNotNull()).distinct()
-    return authors.select("author", canonical_author("author", load_rules(rules)).alias("canonical"))
+    return canonical_names(posts, rules)
 
 
 def posts_by_author(posts: DataFrame, rules: DataFrame,
@@ -26,7 +25,7 @@ def posts_by_author(posts: DataFrame, rules: DataFrame,
     """
     per_sig = (posts.where((F.col("date") >= ntz(cutoff)) & F.col("author").isNotNull())
                .groupBy("chat_id", "author").agg(F.count("*").alias("n")))
-    return (per_sig.withColumn("canonical", canonical_author("author", load_rules(rules)))
+    return (per_sig.join(canonical_names(per_sig, rules), "author")
             .groupBy("chat_id", "canonical").agg(F.sum("n").alias("n")))
 
 
@@ -61,6 +60,6 @@ def comments_by_author(matched: DataFrame, rules: DataFrame) -> DataFrame:
     """Summed sizes of the threads matched to each canonical author's posts."""
     per_sig = (matched.where(F.col("author").isNotNull())
                .groupBy("channel_chat_id", "author").agg(F.sum("size").alias("comments")))
-    return (per_sig.withColumn("canonical", canonical_author("author", load_rules(rules)))
+    return (per_sig.join(canonical_names(per_sig, rules), "author")
             .groupBy("channel_chat_id", "canonical")
             .agg(F.sum("comments").cast("bigint").alias("comments")))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ARCHIVE_COLUMNS
-from .common import top_k_per_group, utc
+from .common import DEFAULT_CUTOFF, top_k_per_group, utc
 
 KEY = ["channel_id", "id"]
 
@@ -26,6 +26,10 @@ DEFAULT_AS_OF = "2022-07-01 00:00:00"
 CORRUPT = "_corrupt_record"
 
 
+# A channel's ids are searched for gaps in pages of this size, and the pages at their ends.
+GAP_PAGE = 1_000_000
+
+
 # Nested times keep their microseconds in JSON text.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -218,3 +222,51 @@ def most_reacted_posts(records: DataFrame, k: int = 1) -> DataFrame:
     scored = latest_per_message(records, [total.alias("total")]).where(F.col("total") > 0)
     top = top_k_per_group(scored, ["channel_id"], [F.col("total").desc(), F.col("id")], k)
     return top.select("channel_id", F.col("rank").cast("int").alias("rank"), "id", "total")
+
+
+def refetch_plan(records: DataFrame) -> DataFrame:
+    """Runs of ids that a channel's archive lacks: ``first_id``, ``last_id`` and their number ``ids``.
+
+    An id is settled when a record of it has a date or says that the message is
+    gone.  Gaps lie between neighbouring settled ids, so missing ids are never
+    listed one by one, and a channel with many messages is searched in pages.
+    """
+    ids = records.where(F.col("id") >= 1)
+    settled = F.col("date").isNotNull() | F.coalesce(F.col("_") == "MessageEmpty", F.lit(False))
+    # The id after a channel's last one ends its last gap.
+    ends = ids.groupBy("channel_id").agg((F.max("id") + 1).alias("id"))
+    marks = (ids.where(settled).select("channel_id", "id").unionByName(ends)
+             .withColumn("page", F.floor(F.col("id") / GAP_PAGE)))
+    in_page = Window.partitionBy("channel_id", "page").orderBy("id")
+    pages = marks.groupBy("channel_id", "page").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    by_page = Window.partitionBy("channel_id").orderBy("page")
+    neighbours = (marks.select("channel_id", "id", F.lag("id").over(in_page).alias("before"))
+                  .unionByName(pages.select("channel_id", "id", F.lag("last", 1, 0).over(by_page).alias("before"))))
+    return neighbours.where(F.col("id") - F.col("before") > 1).select(
+        "channel_id", (F.col("before") + 1).alias("first_id"), (F.col("id") - 1).alias("last_id"),
+        (F.col("id") - F.col("before") - 1).alias("ids"))
+
+
+def channel_engagement(records: DataFrame, catalog: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Each channel's reach by month (UTC): messages, views, forwards, replies, reactions, top message.
+
+    A message counts once, with the date of its earliest valid record and the
+    counters of its latest one.
+    """
+    landed = F.when(is_valid(), F.col("fetched_at"))
+    emoji = F.filter(F.col("reactions.reactions"), lambda r: r["emoji"].isNotNull())
+    zero = F.lit(0).cast("bigint")
+    total = F.aggregate(emoji, zero, lambda sum_, r: sum_ + F.coalesce(r["count"], zero))
+    counters = F.struct("views", "forwards", F.col("replies.replies").alias("replies"))
+    messages = (records.where(F.col("id").isNotNull()).groupBy(*KEY)
+                .agg(F.min_by("date", landed).alias("date"), F.max_by(counters, landed).alias("latest"),
+                     F.max_by(total, "fetched_at").alias("reactions"))
+                .where(F.col("date") >= utc(cutoff))
+                .select(*KEY, F.trunc(utc_day("date"), "month").alias("month"), "latest.*", "reactions"))
+    most = F.max(F.when(F.col("views").isNotNull(), F.struct("views", (-F.col("id")).alias("id"))))
+    months = messages.groupBy("channel_id", "month").agg(
+        F.count("*").alias("messages"), F.sum("views").alias("views"), F.sum("forwards").alias("forwards"),
+        F.sum("replies").alias("replies"), F.coalesce(F.sum("reactions"), zero).alias("reactions"), most.alias("top"))
+    return (months.join(catalog.select("channel_id", "title"), "channel_id", "left")
+            .select("channel_id", "month", "title", "messages", "views", "forwards", "replies", "reactions",
+                    (-F.col("top.id")).alias("top_id")))

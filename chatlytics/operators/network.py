@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, write_counted
 from .common import top_k_per_group
-from .history import is_channel_forward, latest_per_message
+from .graph import connected_components, influence
+from .history import KEY, is_channel_forward, is_valid, latest_per_message
 
 # Default crawl seed.
 DEFAULT_SEEDS = (1000000001,)
@@ -50,6 +51,72 @@ def forward_counts(forwards: DataFrame) -> DataFrame:
     return edges.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def network_edges(forwards: DataFrame) -> DataFrame:
+    """The forward network between different channels: channel, origin and number of forwards."""
+    return (forwards.where(F.col("channel_id") != F.col("from_channel_id"))
+            .groupBy("channel_id", "from_channel_id").agg(F.count("*").alias("n")))
+
+
+def channel_communities(edges: DataFrame) -> DataFrame:
+    """Communities of channels that exchange posts: ``channel_id``, ``community``.
+
+    Every channel is linked to the one with which it exchanges most forwards,
+    counted in both directions, ties to the lowest id.  Channels joined by such
+    links form a community, named by its lowest id.
+    """
+    exchanged = (edges.unionByName(edges.select(F.col("from_channel_id").alias("channel_id"),
+                                                F.col("channel_id").alias("from_channel_id"), "n"))
+                 .groupBy("channel_id", "from_channel_id").agg(F.sum("n").alias("n")))
+    closest = (exchanged.groupBy("channel_id")
+               .agg(F.max(F.struct("n", (-F.col("from_channel_id")).alias("other"))).alias("most"))
+               .select(F.col("channel_id").alias("a"), (-F.col("most.other")).alias("b")))
+    return connected_components(closest).select(F.col("id").alias("channel_id"), F.col("component").alias("community"))
+
+
+def channel_profiles(edges: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every channel of the forward network, with its place in it.
+
+    ``audience`` counts the channels that forward from it and ``sources`` those
+    it forwards from.  ``influence`` is the share of visits of a reader who
+    follows forwards to their origins, see :func:`.graph.influence`.
+    """
+    degrees = (edges.select("channel_id", F.lit(0).alias("audience"), F.lit(1).alias("sources"))
+               .unionByName(edges.select(F.col("from_channel_id").alias("channel_id"), F.lit(1).alias("audience"),
+                                         F.lit(0).alias("sources")))
+               .groupBy("channel_id").agg(F.sum("audience").alias("audience"), F.sum("sources").alias("sources")))
+    visits = influence(edges.select(F.col("channel_id").alias("source"), F.col("from_channel_id").alias("target"),
+                                    F.col("n").alias("weight"))).withColumnRenamed("id", "channel_id")
+    return (degrees.join(visits, "channel_id").join(channel_communities(edges), "channel_id")
+            .join(catalog.select("channel_id", "title"), "channel_id", "left")
+            .select("channel_id", "title", "audience", "sources", "influence", "community"))
+
+
+def post_spread(records: DataFrame) -> DataFrame:
+    """How far and how fast each post spread over other channels.
+
+    A forwarding message counts once, with the origin in its latest record and
+    the date in its earliest valid one.  ``half_at`` is the earliest date by
+    which at least half of the channels had forwarded the post.  It comes from
+    counts per date, which are combined within tasks first, so a post that
+    everybody forwards doesn't meet in one task.
+    """
+    landed = F.when(is_valid(), F.col("fetched_at"))
+    origin = F.struct(F.col("fwd_from.from_id.channel_id").alias("from_channel_id"), F.col("fwd_from.channel_post").alias("channel_post"))
+    messages = (records.where(F.col("id").isNotNull()).groupBy(*KEY)
+                .agg(F.max_by(origin, "fetched_at").alias("origin"), F.min_by("date", landed).alias("date"))
+                .select("channel_id", "date", "origin.*")
+                .where((F.col("from_channel_id") != F.col("channel_id")) & F.col("channel_post").isNotNull()
+                       & F.col("date").isNotNull()))
+    post = ["from_channel_id", "channel_post"]
+    reached = messages.groupBy(*post, "channel_id").agg(F.count("*").alias("forwards"), F.min("date").alias("first_at"))
+    half = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(first_at))")
+    return (reached.groupBy(*post)
+            .agg(F.sum("forwards").alias("forwards"), F.count("*").alias("channels"),
+                 F.min(F.struct("first_at", "channel_id")).alias("first"), half.alias("half_at"))
+            .select(*post, "forwards", "channels", F.col("first.channel_id").alias("first_channel_id"), "first.first_at",
+                    F.timestamp_micros(F.col("half_at").cast("bigint")).alias("half_at")))
+
+
 def forward_sources(forwards: DataFrame) -> DataFrame:
     """Distinct (channel, origin) pairs: the crawl's expansion step."""
     return (forwards.select("channel_id", F.col("from_channel_id").cast("bigint"))

@@ -139,42 +139,34 @@ def root_closure(root_links: DataFrame, nearest: DataFrame) -> DataFrame:
 
     ``root_links`` is (chat_id, id, parent) of roots.  Only roots that reply
     into another thread contribute, so this iterates over a small table.  A
-    chain stops at the first root already on it.  Each write also counts the
-    new pairs whose upper root has an outer root of its own; when there are
-    none the closure is complete, with no further round to find that out.
+    chain stops at the first root already on it.
+
+    Each round doubles the reach: a root takes over all that its farthest root
+    has found so far, so n nested roots take about log2(n) rounds.  ``hops``
+    counts the roots on the way; pairs at the full reach are where the next
+    round goes on.
     """
     up = (root_links
           .join(nearest.select("chat_id", F.col("id").alias("parent"), "nr", "dist"),
                 ["chat_id", "parent"])
           .where(F.col("nr") != F.col("id"))
           .select("chat_id", F.col("id").alias("r"), F.col("nr").alias("a"),
-                  (F.col("dist") + 1).alias("cd")))
-    spark = up.sparkSession
-
-    def write(pairs, links):
-        heads = links.select("chat_id", F.col("r").alias("a"), F.lit(True).alias("more"))
-        marked = pairs.join(heads, ["chat_id", "a"], "left").select("chat_id", "r", "a", "cd",
-                                                                   "more")
-        path, m = write_counted(marked, "closure", more=F.count_if(F.col("more").isNotNull()))
-        return path, m["more"]
-
-    path, more = write(up, up)
-    paths = [path]
-    up = spark.read.parquet(path).select("chat_id", "r", "a", "cd")
-    frontier = spark.read.parquet(path)
-    while more:
-        step = (frontier.where(F.col("more").isNotNull()).alias("f")
-                .join(up.alias("u"), (F.col("f.chat_id") == F.col("u.chat_id"))
-                      & (F.col("f.a") == F.col("u.r")))
-                .select(F.col("f.chat_id").alias("chat_id"), F.col("f.r").alias("r"),
-                        F.col("u.a").alias("a"), (F.col("f.cd") + F.col("u.cd")).alias("cd"))
-                .where(F.col("a") != F.col("r"))
-                .join(spark.read.parquet(*paths).select("chat_id", "r", "a"),
-                      ["chat_id", "r", "a"], "left_anti"))
-        path, more = write(step, up)
+                  (F.col("dist") + 1).alias("cd"), F.lit(1).alias("hops")))
+    spark, paths, reach = up.sparkSession, [], 1
+    while True:
+        path, m = write_counted(up, "closure", far=F.count_if(F.col("hops") == reach))
         paths.append(path)
-        frontier = spark.read.parquet(path)
-    return spark.read.parquet(*paths).select("chat_id", "r", "a", "cd")
+        if not m["far"]:
+            return spark.read.parquet(*paths).select("chat_id", "r", "a", "cd")
+        known = spark.read.parquet(*paths)
+        ends = known.where(F.col("hops") == reach)
+        up = (ends.alias("f")
+              .join(known.alias("u"), (F.col("f.chat_id") == F.col("u.chat_id")) & (F.col("f.a") == F.col("u.r")))
+              .select("f.chat_id", "f.r", "u.a", (F.col("f.cd") + F.col("u.cd")).alias("cd"),
+                      (F.col("f.hops") + F.col("u.hops")).alias("hops"))
+              .where(F.col("a") != F.col("r"))
+              .join(known.select("chat_id", "r", "a"), ["chat_id", "r", "a"], "left_anti"))
+        reach *= 2
 
 
 def thread_membership(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Store layout (append-only Parquet folders):
 
-* ``archive/``            conformed messages, partitioned by channel;
+* ``archive/``            conformed messages, by hash bucket and channel;
 * ``quarantine/``         broken records with the reason;
 * ``registrations/``      first-seen rows of new channels;
 * ``crawl_checkpoints/``  registry rows: next offset per archived channel.
@@ -24,7 +24,7 @@ from ..operators import registry as R
 from ..schemas import ARCHIVE_SCHEMA, REGISTRY_SCHEMA
 from ..session import scratch_path
 from ..sources.history import append_messages
-from ..storage import append_new, read_or_empty
+from ..storage import append_new, read_or_empty, read_touched
 from ..tables import read_table
 from .registry import DEFAULT_RUN_TS
 
@@ -47,7 +47,6 @@ def archive_view(spark: SparkSession, archive: str) -> DataFrame:
 def archive_records(records: DataFrame, store: str) -> str:
     """Quarantine broken records and append earlier-or-new messages to the
     archive; return the archive's path."""
-    spark = records.sparkSession
     valid, broken = H.quarantine(records)
     append_new(broken.withColumn("record_hash", record_hash()), f"{store}/quarantine",
                ["channel_id", "record_hash"])
@@ -55,7 +54,7 @@ def archive_records(records: DataFrame, store: str) -> str:
                                  earliest=True)
     rows = H.conform_history(first, keep=("fetched_at",))
     path = f"{store}/archive"
-    stored = read_or_empty(spark, path, "channel_id bigint, id bigint, fetched_at timestamp")
+    stored = read_touched(records, path, "channel_id bigint, id bigint, fetched_at timestamp", "channel_id")
     have = stored.groupBy(*H.KEY).agg(F.min("fetched_at").alias("stored_at"))
     fresh = (rows.join(have, H.KEY, "left")
              .where(F.col("stored_at").isNull() | (F.col("fetched_at") < F.col("stored_at")))

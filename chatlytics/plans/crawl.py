@@ -2,7 +2,7 @@
 
 State lives in a folder of append-only tables:
 
-* ``forwards/``           forward records of visited channels, by channel;
+* ``forwards/``           forward records of visited channels, by hash bucket and channel;
 * ``resolutions/``        each looked-up origin with its status;
 * ``deny_list/``          channel ids found private;
 * ``crawl_visits/``       visit-log rows, one run number per crawl;
@@ -51,14 +51,15 @@ def forward_crawl(records: DataFrame, catalog: DataFrame, deny_lines: DataFrame,
     spark = records.sparkSession
     stored_deny = read_or_empty(spark, f"{store}/deny_list", "channel_id bigint")
     denied = N.read_deny_list(deny_lines).unionByName(stored_deny).distinct()
-    forwards = N.channel_forwards(records)
-    sources = N.forward_sources(N.forward_edges(records))
+    # The latest record per message is picked once; every table below comes from it.
+    forwards = cut_lineage(N.channel_forwards(records), "forwards")
+    sources = N.forward_sources(forwards)
     visited = N.discover_channels(sources, catalog, denied, seeds)
     ids = visited.select("channel_id")
 
     # Forward records of visited channels, each stored once.
     mine = forwards.join(ids, "channel_id", "left_semi")
-    append_new(mine, f"{store}/forwards", ["channel_id", "id"], partition_by=["channel_id"])
+    append_new(mine, f"{store}/forwards", ["channel_id", "id"], folder="channel_id")
 
     # Every origin looked up from a visited channel, with its status.
     looked_up = sources.join(ids, "channel_id", "left_semi")

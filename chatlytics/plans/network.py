@@ -86,6 +86,24 @@ def resolve_channels(spark: SparkSession, base: str, out: str | None = None) ->
     return record_resolutions(spark, resolved, _denied(spark, base), out)
 
 
+def post_spread(spark: SparkSession, base: str) -> DataFrame:
+    """How far and how fast each forwarded post spread."""
+    return N.post_spread(read_table(spark, base, "api_messages"))
+
+
+def forward_network_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the weighted edge list and the profile of every channel in it.
+
+    ``out`` receives ``edges/`` and ``channels/`` and must not hold them yet; by
+    default a new folder under the session's checkpoint root.  Returns the profiles.
+    """
+    out = out or scratch_path(spark, "forward-network")
+    N.network_edges(_edges(spark, base)).write.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    N.channel_profiles(edges, read_table(spark, base, "channel_catalog")).write.parquet(f"{out}/channels")
+    return spark.read.parquet(f"{out}/channels")
+
+
 def new_channels_by_title(spark: SparkSession, base: str) -> DataFrame:
     """Resolvable origins whose title-based file name is not yet stored."""
     return N.new_channels_by_title(_sources(spark, base),
@@ -126,6 +144,19 @@ _DENY = """deny AS (SELECT DISTINCT CAST(CAST(trim(line, ' \t\n\r') AS DECIMAL(3
 
 READ_DENY_LIST_SQL = "WITH " + _DENY + "\nSELECT channel_id FROM deny"
 
+POST_SPREAD_SQL = _FWD + """,
+archived AS (SELECT channel_id, id, arg_min(date, fetched_at) AS date FROM api_messages
+  WHERE id IS NOT NULL AND date IS NOT NULL AND _ <> 'MessageEmpty' GROUP BY ALL),
+reached AS (SELECT from_channel_id, channel_post, channel_id, count(*) AS forwards, min(date) AS first_at
+  FROM fwd JOIN archived USING (channel_id, id)
+  WHERE channel_post IS NOT NULL AND from_channel_id <> channel_id GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY from_channel_id, channel_post ORDER BY first_at, channel_id) AS place,
+  count(*) OVER (PARTITION BY from_channel_id, channel_post) AS channels FROM reached)
+SELECT from_channel_id, channel_post, CAST(sum(forwards) AS BIGINT) AS forwards, count(*) AS channels,
+  max(channel_id) FILTER (place = 1) AS first_channel_id, min(first_at) AS first_at,
+  min(first_at) FILTER (2 * place >= channels) AS half_at
+FROM placed GROUP BY ALL"""
+
 UNSEEN_SOURCES_SQL = _FWD + ", " + _DENY + """
 SELECT DISTINCT from_channel_id AS channel_id FROM fwd
 WHERE from_channel_id NOT IN (SELECT channel_id FROM crawl_visits)

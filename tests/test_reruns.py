@@ -59,8 +59,8 @@ def test_upsert_keeps_this_run_beside_a_newer_registry(spark, sf001):
 def test_folder_without_rows_is_an_empty_table(spark):
     path = tempfile.mkdtemp(prefix="unfinished-")
     batch = spark.createDataFrame([(1, 2)], "channel_id bigint, id bigint")
-    append_new(batch.limit(0), path, ["channel_id", "id"], partition_by=["channel_id"])
-    append_new(batch, path, ["channel_id", "id"], partition_by=["channel_id"], prune=True)
+    append_new(batch.limit(0), path, ["channel_id", "id"], folder="channel_id")
+    append_new(batch, path, ["channel_id", "id"], folder="channel_id")
     assert read_or_empty(spark, path, batch.schema).count() == 1
 
 

@@ -67,6 +67,16 @@ def test_materialize_export_reuses_copy(spark):
     with open(f"{src}/a.json", "w") as f:
         json.dump(doc, f)
     assert X.materialize_export(spark, src, dst).count() == 1
+    # A document added later is converted; a stopped conversion, made up here, has left a copy but no entry.
+    with open(f"{src}/b.json", "w") as f:
+        json.dump(doc | {"id": 6}, f)
+    X.convert_export(spark, f"{src}/b.json").write.parquet(f"{dst}/copy-stopped")
+    assert sorted((r.chat_id, r.id) for r in X.materialize_export(spark, src, dst).collect()) == [(5, 1), (6, 1), (6, 2)]
+
+
+def test_export_folder_without_documents(spark):
+    d = tempfile.mkdtemp()
+    assert X.materialize_export(spark, d, f"{d}-converted").count() == 0
 
 
 def test_history_round_trip(spark):

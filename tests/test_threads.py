@@ -157,3 +157,17 @@ def test_a_string_that_reads_like_a_segment_list_is_another_text(spark):
     links = spark.createDataFrame([(9, 1)], "channel_chat_id bigint, group_chat_id bigint")
     matched = authors.post_threads(posts, kept, links).collect()
     assert sorted((r.post_id, r.root) for r in matched) == [(11, 1), (12, 2), (13, 3)]
+
+
+def test_a_thousand_nested_roots_take_few_rounds(spark, monkeypatch):
+    """Each root replies to the one before; a second group's roots reply in a circle."""
+    n, written = 1000, []
+    count = threads.write_counted
+    monkeypatch.setattr(threads, "write_counted", lambda df, name, *a, **k: written.append(name) or count(df, name, *a, **k))
+    nodes = spark.createDataFrame([(1, i, i - 1 if i else None) for i in range(n)] + [(2, i, (i + 1) % 5) for i in range(5)],
+                                  "chat_id bigint, id bigint, parent bigint")
+    found = threads.thread_membership(nodes, nodes.select("chat_id", "id"))
+    assert written.count("closure") <= 12
+    sizes = {(r.chat_id, r.root): r["count"] for r in found.groupBy("chat_id", "root").count().collect()}
+    assert sizes == {**{(1, i): n - i for i in range(n)}, **{(2, i): 5 for i in range(5)}}
+    assert found.where("chat_id = 1 AND depth <> id - root").count() == 0
