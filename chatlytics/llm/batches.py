@@ -17,6 +17,11 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def numbered(docs: DataFrame, own: tuple[str, ...] = ("doc_id", "text", "n_chars")) -> DataFrame:
+    """``docs`` with numbers for the names of all columns but its ``own``, so that added ones can't clash."""
+    return docs.toDF(*(name if name in own else f"column {i}" for i, name in enumerate(docs.columns)))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch],
                 most: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Cut record batches into slices of about ``most`` characters of text.

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,8 @@ from .batches import map_texts, read_corpus, text_slices
 from .pieces import SPACE, load_pieces
 
 UNDETERMINED = "und"
-# Labelled texts a model is fitted on, about; chosen by a hash of their text.
-TRAINING_ROWS = 24_000
-# Words per language a model is fitted on: the most frequent of those texts.
-TRAINING_WORDS = 20_000
+# Labelled texts a model is fitted on, about, with all their words; chosen by a hash of their text.
+TRAINING_ROWS = 4_000
 ROUNDS = 3
 # Added to each piece's expected count, so that none is impossible.
 SMOOTHING = 0.02
@@ -31,13 +30,19 @@ SMOOTHING = 0.02
 UNKNOWN = 1e-7
 REMEMBERED = 400_000
 WORD = re.compile(r"[^\W\d_]+")
-# Longer words are scored in parts of this length.
-LONGEST_WORD = 48
+# Longer words are learned from in parts of this length; scoring takes them whole.
+TRAINED_PART = 48
+BLOCK_CHARS = 1_000_000  # words scored at once, times the length of the longest
 
 
 def words_of(text: str | None) -> list[str]:
     """The text's runs of letters, in lower case."""
-    return WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    found = WORD.findall(text)
+    if text.isascii() or all(map(str.isalpha, found)):
+        return found
+    # The pattern also takes in number signs such as ½.
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 class PieceLattice:
@@ -81,6 +86,30 @@ def _forward(spans: list[tuple], ends: np.ndarray, table: np.ndarray) -> np.ndar
     return mass
 
 
+def _log_probabilities(spans: list[tuple], ends: np.ndarray, table: np.ndarray, longest: int) -> np.ndarray:
+    """Logarithm of the summed probability of all segmentations: array (word, language).
+
+    The forward pass holds the masses of the last ``longest`` positions only.
+    They are scaled up again and again, so words of any length keep theirs.
+    """
+    shape = (len(ends), table.shape[1])
+    mass, scale, logs = np.zeros((longest + 1, *shape)), np.zeros(shape), np.zeros(shape)
+    mass[0] = 1.0
+    for end, group in groupby(spans, itemgetter(0)):
+        here = mass[end % len(mass)]
+        here[:] = 0.0
+        for _, length, rows, pieces in group:
+            here[rows] += mass[(end - length) % len(mass), rows] * table[pieces]
+        done = ends == end
+        logs[done] = np.log(here[done]) + scale[done]
+        if end % 8 == 0:
+            top = mass.max(axis=0)
+            top[top == 0] = 1.0  # words that ended before
+            mass /= top
+            scale += np.log(top)
+    return logs
+
+
 def _expected_counts(spans, ends, table, weights) -> np.ndarray:
     """Expected uses of each piece, with ``weights`` (word, language) word counts."""
     mass = _forward(spans, ends, table)
@@ -108,14 +137,19 @@ class LanguageModel:
         """Learn from word counts per language."""
         languages = sorted(counts)
         lattice = PieceLattice(path)
-        words = sorted(set().union(*counts.values()))
-        weights = np.array([[counts[k][w] for k in languages] for w in words], float)
+        parts_of = {k: Counter() for k in languages}
+        for k, found in counts.items():
+            for word, n in found.items():
+                marked = SPACE + word
+                for at in range(0, len(marked), TRAINED_PART):
+                    parts_of[k][marked[at:at + TRAINED_PART]] += n
+        words = sorted(set().union(*parts_of.values()))
+        weights = np.array([[parts_of[k][w] for k in languages] for w in words], float)
         # Vocabularies list their pieces by falling frequency.
         table = np.repeat(1.0 / np.arange(10, lattice.size + 10)[:, None], len(languages), axis=1)
         table = np.vstack([table / table.sum(axis=0), np.full((1, len(languages)), UNKNOWN)])
         parts = [slice(i, i + 20_000) for i in range(0, len(words), 20_000)]
-        marked = [(SPACE + w)[:LONGEST_WORD] for w in words]
-        lattices = [(lattice.spans(marked[p]), np.array([len(w) for w in marked[p]]), weights[p])
+        lattices = [(lattice.spans(words[p]), np.array([len(w) for w in words[p]]), weights[p])
                     for p in parts]
         for _ in range(ROUNDS):
             total = sum(_expected_counts(spans, ends, table, w) for spans, ends, w in lattices)
@@ -129,13 +163,7 @@ class LanguageModel:
 
         def learn(words: list[str]) -> None:
             marked = [SPACE + w for w in words]
-            parts = [(k, w[i:i + LONGEST_WORD]) for k, w in enumerate(marked)
-                     for i in range(0, len(w), LONGEST_WORD)]
-            owner, pieces = np.array([k for k, _ in parts]), [p for _, p in parts]
-            ends = np.array([len(p) for p in pieces])
-            mass = _forward(lattice.spans(pieces), ends, self.table)[np.arange(len(ends)), ends]
-            scores = np.zeros((len(words), len(self.languages)))
-            np.add.at(scores, owner, np.log(np.maximum(mass, 1e-300)))
+            scores = _log_probabilities(lattice.spans(marked), np.array([len(w) for w in marked]), self.table, lattice.longest)
             rows.update(zip(words, range(len(logs[0]), len(logs[0]) + len(words))))
             logs[0] = np.concatenate([logs[0], scores])
 
@@ -144,9 +172,11 @@ class LanguageModel:
             if len(rows) > REMEMBERED:
                 rows.clear()
                 logs[0] = logs[0][:0]
-            new = list(set().union(*found).difference(rows))
-            for i in range(0, len(new), 20_000):
-                learn(new[i:i + 20_000])
+            new = sorted(set().union(*found).difference(rows), key=len)
+            while new:
+                size = max(1, BLOCK_CHARS // (len(new[-1]) + 1))
+                learn(new[-size:])
+                del new[-size:]
             names, scores = [], []
             for words in found:
                 if not words or not self.languages:
@@ -196,9 +226,8 @@ def fit_language_model(docs: DataFrame, vocabulary: str | None = None,
     words = (labelled.where(wanted).mapInArrow(count, "lang string, word string, n long")
              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     learned: dict[str, Counter] = {language: Counter() for language in sizes}
-    for language in sizes:
-        frequent = words.where(F.col("lang") == language).orderBy(F.desc("n"), "word").limit(TRAINING_WORDS)
-        learned[language].update({r["word"]: r["n"] for r in frequent.select("word", "n").collect()})
+    for row in words.collect():
+        learned[row["lang"]][row["word"]] = row["n"]
     return LanguageModel.fit(learned, vocabulary)
 
 

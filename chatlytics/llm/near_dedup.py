@@ -9,7 +9,6 @@ and the pairs that are similar enough link documents to classes.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, write_counted
+from ..operators.graph import connected_components
+from ..session import write_counted
 from .batches import read_corpus, text_slices
+from .repeats import SpanHashes, written
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -37,9 +38,6 @@ LEAST_REST = 2 * LEAST_SHARED
 # Every task knows the counts of at most so many words; those of rarer ones come with the texts.
 FREQUENT_WORDS = 1 << 18
 DRAWS = 1 << 16
-REMEMBERED = 400_000
-SLICE = 1_000_000
-WORD = re.compile(r"\w+")
 RARE = "doc_id long, rare array<struct<word: long, weight: float>>"
 
 
@@ -59,20 +57,34 @@ def look_up(words: np.ndarray, weights: np.ndarray, wanted: np.ndarray, default)
     return np.where(words[at] == wanted, weights[at], default)
 
 
+def word_hasher():
+    """A function from texts to arrays with a hash of each word; one per task.
+
+    Words are runs of letters, digits and underscores, in lower case.  Of other
+    characters, those above U+007F count as letters, but for the quotes, dashes
+    and spaces from U+2000 to U+203F.
+    """
+    numbers = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
+    letters = np.array([b >= 0x80 or chr(b).isalnum() or chr(b) == "_" for b in range(256)])
+
+    def split(texts: list) -> list[np.ndarray]:
+        raw = [(t or "").lower().encode("utf-8", "surrogatepass") + b" " for t in texts]
+        flat = np.frombuffer(b"".join(raw), np.uint8)
+        inside = letters[flat]
+        mark = np.flatnonzero((flat[:-1] == 0xE2) & (flat[1:] == 0x80))
+        inside[mark] = inside[mark + 1] = inside[mark + 2] = False
+        edges = np.flatnonzero(np.diff(np.r_[False, inside].view(np.int8)))
+        words = SpanHashes(numbers[flat]).of(edges[::2], edges[1::2])
+        return np.split(words, np.searchsorted(edges[::2], np.cumsum([len(r) for r in raw])))[:-1]
+
+    return split
+
+
 class Shingler:
     """Turns texts into weighted shingles; one per task."""
 
     def __init__(self, weights: WordWeights | None = None):
-        self.weights, self.known = weights, {}
-
-    def words(self, texts: list) -> list[np.ndarray]:
-        """A hash of each word, in lower case."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found = [WORD.findall((t or "").lower()) for t in texts]
-        for word in set().union(*found).difference(self.known):
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        return [np.fromiter(map(self.known.__getitem__, ws), np.uint64, len(ws)) for ws in found]
+        self.weights, self.words = weights, word_hasher()
 
     def shingles(self, texts: list, rare: pa.ListArray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, hash and weight of every distinct shingle, by text.
@@ -149,7 +161,7 @@ def word_rarity(docs: DataFrame) -> tuple[WordWeights, DataFrame]:
             words, n = np.unique(np.concatenate([np.unique(ws) for ws in shingler.words(texts)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    counts = cut_lineage(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
+    counts = written(docs.select("text").mapInArrow(count, "word long, n long").groupBy("word")
                          .agg(F.sum("n").alias("n")), "words").withColumn("level", F.floor(F.log2("n") * 4))
     texts = max(1, docs.where("text IS NOT NULL").count())
     least, left, between = 0, FREQUENT_WORDS, False
@@ -175,7 +187,7 @@ def word_rarity(docs: DataFrame) -> tuple[WordWeights, DataFrame]:
 
     shared = counts.where((F.col("level") < least) & (F.col("n") > 1)).select(
         "word", F.log1p(F.lit(texts) / F.col("n")).cast("float").alias("weight"))
-    return weights, cut_lineage(docs.select("doc_id", "text").mapInArrow(others, "doc_id long, word long")
+    return weights, written(docs.select("doc_id", "text").mapInArrow(others, "doc_id long, word long")
                                 .join(shared, "word").groupBy("doc_id")
                                 .agg(F.collect_list(F.struct("word", "weight")).alias("rare")), "rare")
 
@@ -184,7 +196,7 @@ def _compare(weights: WordWeights):
     """Weighted Jaccard similarity of the columns ``text`` and ``other`` of each batch."""
     def run(batches):
         shingler = Shingler(weights)
-        for batch, texts in text_slices(batches, SLICE):
+        for batch, texts in text_slices(batches):
             sides = []
             for part in (texts, batch.column("other").to_pylist()):
                 owner, value, weight = shingler.shingles(part, batch.column("rare"))
@@ -215,12 +227,12 @@ def contested_shingles(texts: DataFrame, contested: DataFrame, weights: WordWeig
     """
     def shingle(batches):
         shingler = Shingler(weights)
-        for batch, found in text_slices(batches, SLICE):
+        for batch, found in text_slices(batches):
             owner, value, weight = shingler.shingles(found, batch.column("rare"))
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(value.view(np.int64)),
                                               pa.array(weight.astype(np.float64))], names=["id", "bucket", "weight"])
 
-    shingles = cut_lineage(texts.select("id", "text", "rare").join(contested.select("id"), "id")
+    shingles = written(texts.select("id", "text", "rare").join(contested.select("id"), "id")
                            .mapInArrow(shingle, "id long, bucket long, weight double"), "shingles")
     spread = shingles.groupBy("bucket").agg(F.count("*").alias("n"))
     whole = Window.partitionBy("id")
@@ -255,15 +267,15 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights
     leaders of other classes, until all are compared.
     """
     spark = docs.sparkSession
-    buckets = cut_lineage(signatures.select("id", F.posexplode("bands").alias("band", "key"))
+    buckets = written(signatures.select("id", F.posexplode("bands").alias("band", "key"))
                           .select("id", F.xxhash64("band", "key").alias("bucket")), "buckets")
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(buckets.join(crowded, "bucket"), "shared")
+    shared = written(buckets.join(crowded, "bucket"), "shared")
     # The text that others were copied from shares its bands with the most texts.
     central = shared.groupBy("id").agg(F.sum("n").alias("central"))
-    members = cut_lineage(shared.drop("n").join(central, "id").withColumns(
+    members = written(shared.drop("n").join(central, "id").withColumns(
         {"class_id": F.col("id"), "rest": F.lit(1.0), "total": F.lit(1.0)}), "members")
-    texts = cut_lineage(docs.select(F.col("doc_id").alias("id"), "text")
+    texts = written(docs.select(F.col("doc_id").alias("id"), "text")
                         .join(members.select("id").distinct(), "id")
                         .join(signatures.select("id", "samples"), "id")
                         .join(rare.withColumnRenamed("doc_id", "id"), "id", "left"), "texts")
@@ -279,7 +291,7 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights
                     .join(texts.select(F.col("id").alias("b"), F.col("samples").alias("sb")), "b")
                     .where(F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
                            >= LEAST_AGREEMENT).select("a", "b"))
-        found = cut_lineage(agreeing.join(texts.select(F.col("id").alias("a"), "text", F.col("rare").alias("ra")), "a")
+        found = written(agreeing.join(texts.select(F.col("id").alias("a"), "text", F.col("rare").alias("ra")), "a")
                             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other"),
                                                F.col("rare").alias("rb")), "b")
                             .select("a", "b", "text", "other",
@@ -287,42 +299,20 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights
                             .mapInArrow(_compare(weights), "a long, b long, similarity double")
                             .where(F.col("similarity") >= SIMILARITY), "links")
         links = found if links is None else links.unionByName(found)
-        classes = connected_classes(links)
+        classes = connected_components(links).withColumnRenamed("component", "class_id")
         # The leaders have met everyone.
         left = (members.drop("class_id").join(lead.select("bucket", "id"), ["bucket", "id"], "left_anti")
                 .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
         left = in_mixed_buckets(left)
         if leaders == 1:
-            contested = cut_lineage(left.select("id", "class_id", "central").distinct(), "contested")
-            left = in_mixed_buckets(cut_lineage(contested_shingles(texts, contested, weights), "finer"))
+            contested = written(left.select("id", "class_id", "central").distinct(), "contested")
+            left = in_mixed_buckets(written(contested_shingles(texts, contested, weights), "finer"))
         path, seen = write_counted(left, "members", rows=F.count(F.lit(1)))
         if not seen["rows"]:
             return classes
         members, leaders = spark.read.parquet(path), leaders * 4
 
 
-def connected_classes(links: DataFrame) -> DataFrame:
-    """The smallest id of each linked document's class: ``id``, ``class_id``.
-
-    Every round takes the least label of all neighbours and then the label's
-    own label, so chains shrink quickly.
-    """
-    spark = links.sparkSession
-    edges = cut_lineage(links.select(F.col("a").alias("id"), F.col("b").alias("other")).unionByName(
-        links.select(F.col("b").alias("id"), F.col("a").alias("other"))), "edges")
-    labels = cut_lineage(edges.groupBy("id").agg(F.least("id", F.min("other")).alias("class_id")), "classes")
-    while True:
-        near = (edges.join(labels.select(F.col("id").alias("other"), "class_id"), "other")
-                .groupBy("id").agg(F.min("class_id").alias("near")))
-        after = (labels.join(near, "id").select("id", F.col("class_id").alias("old"), F.least("class_id", "near").alias("step"))
-                 .join(labels.select(F.col("id").alias("step"), F.col("class_id").alias("next")), "step")
-                 .select("id", F.least("step", "next").alias("class_id"), "old"))
-        path, seen = write_counted(after, "classes", changed=F.count_if(F.col("class_id") != F.col("old")))
-        labels = spark.read.parquet(path).select("id", "class_id")
-        if not seen["changed"]:
-            return labels
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of every document.
 
@@ -343,7 +333,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                               pa.array(samples, pa.list_(pa.int32()))],
                                              names=["doc_id", "text_key", "samples"])
 
-    signed = cut_lineage(rows.join(rare, "doc_id", "left").mapInArrow(
+    signed = written(rows.join(rare, "doc_id", "left").mapInArrow(
         sign, "doc_id long, text_key binary, samples array<int>"), "signatures")
     # One document stands for all copies of its text.
     copies = (signed.where("text_key IS NOT NULL").groupBy("text_key")
@@ -351,7 +341,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     band = lambda b: F.xxhash64(*(F.col("samples")[b * BAND + i] for i in range(BAND)))
     # Texts without a word have no samples and meet no others.
     bands = F.when(F.col("samples").isNotNull(), F.array(*(band(b) for b in range(BANDS))))
-    originals = cut_lineage(copies.withColumn("bands", bands), "originals")
+    originals = written(copies.withColumn("bands", bands), "originals")
     of_text = (originals.select("text_key", "id").join(similar_classes(rows, originals, weights, rare), "id", "left")
                .select("text_key", F.coalesce("class_id", "id").alias("class_id")))
     return signed.select("doc_id", "text_key").join(of_text, "text_key", "left").select(
@@ -364,6 +354,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are the first of their near-duplicate class, with all their columns."""
+    """The documents that are the first of their near-duplicate class, with all their columns.
+
+    Null and empty texts stay.  ``doc_id`` must be unique; rows without one go.
+    """
     firsts = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
     return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)

@@ -228,7 +228,6 @@ def _search_shard(row: dict, k: int) -> pa.RecordBatch:
     queries = asked.field("embedding").flatten().to_numpy().reshape(-1, length).astype(np.float32)
     lifted = np.column_stack([queries, np.zeros(len(queries), np.float32)])
     met, _ = LayeredGraph(vectors, layers).search(lifted, max(SEARCH_WIDTH, 2 * k))
-    met = met[:, :k + 1]
     exact = np.einsum("qd,qmd->qm", queries.astype(np.float64), vectors[met][:, :, :length].astype(np.float64))
     owners = ids[met]
     use = (met >= 0)[:, :, None] & (owners >= 0) & (owners != query_ids[:, None, None])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import read_corpus, text_slices
+from .batches import numbered, read_corpus, text_slices
 from .pieces import SPACE, load_pieces
 
 # Distinct chunks whose ids a task remembers before it starts afresh.
@@ -33,8 +33,8 @@ WINDOW = 256
 # path always passes the start of a run of spaces: texts are cut there.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Stands for a space mark that the text itself contains while it is encoded;
-# a private code point outside every vocabulary.
-LITERAL_MARK = "\U0010fffe"
+# half a surrogate pair, which no text can hold.
+LITERAL_MARK = "\ud800"
 
 
 class PieceCodec:
@@ -199,7 +199,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their piece ids, and whether those decode to the exact text."""
-    encoded = encode_texts(docs.drop("round_trip"))
+    """The documents with their ``piece_ids``, and in ``round_trip`` whether those decode to the exact text.
+
+    Null and empty texts have no pieces.  Repeated rows are encoded each.  Input
+    columns with one of the two names are replaced; all others are kept.
+    """
+    kept = docs.drop("piece_ids", "round_trip")
+    plain = numbered(kept)
     exact = F.coalesce(F.col("text"), F.lit("")) == F.col("decoded")
-    return decode_texts(encoded).withColumn("round_trip", exact).drop("decoded")
+    return (decode_texts(encode_texts(plain)).withColumn("round_trip", exact)
+            .select(*plain.columns, "piece_ids", "round_trip").toDF(*kept.columns, "piece_ids", "round_trip"))

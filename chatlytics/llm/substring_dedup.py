@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import read_corpus, text_slices
+from .batches import numbered, read_corpus, text_slices
 from .repeats import SLICE, SpanHashes, Windows, apply_cuts, covered, mix, repeated_anchors, whole_groups, window_spans, written
 
 LENGTH = 13
@@ -154,11 +154,15 @@ def deduplicated_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with repeated passages cut from their texts; those left without a word go."""
+    """The documents with repeated passages cut from their texts; those left without a word go.
+
+    Null and empty texts stay as they are.  All columns are kept, whatever they
+    are called, and ``n_chars`` follows the text.  ``doc_id`` must be unique and not null.
+    """
     cut = remove_earlier_passages(docs).select("doc_id", F.col("text").alias("kept_text"), "n_removed")
-    changed = F.col("n_removed") > 0
-    return (docs.join(cut, "doc_id")
+    changed, plain = F.col("n_removed") > 0, numbered(docs)
+    return (plain.join(cut, "doc_id")
             .where(~changed | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.when(changed, F.length("kept_text")).otherwise(F.col("n_chars")))
             .withColumn("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
-            .select(*docs.columns))
+            .select(*plain.columns).toDF(*docs.columns))

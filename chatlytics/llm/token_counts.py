@@ -23,6 +23,9 @@ TOKEN_LIMIT = 2048
 # Distinct pre-tokens whose counts a task remembers before it starts afresh.
 REMEMBERED = 400_000
 NO_RANK = np.iinfo(np.int64).max
+# Letters are lowered one by one, so a capital sigma never becomes the word-final
+# form.  Python does not know the small forms of the other two yet.
+LOWERED = str.maketrans({"Σ": "σ", "\ua7cb": "\u0264", "\ua7dc": "\u019b"})
 
 
 def byte_symbols() -> list[str]:
@@ -109,9 +112,7 @@ class TokenCounter:
         found: list[str] = []
         for part in parts:
             if not part.isascii():
-                # Letters are lowered one by one, so a capital sigma never
-                # becomes the word-final form.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                part = unicodedata.normalize("NFC", part).translate(LOWERED)
             found += self.words.findall(part.lower())
         return found, len(parts) - 1
 

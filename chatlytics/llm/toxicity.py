@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import map_texts, read_corpus, text_slices
+from .batches import map_texts, numbered, read_corpus, text_slices
 
 # Labelled texts the models are fitted on, about; chosen by a hash of their text.
 TRAINING_ROWS = 24_000
@@ -141,7 +141,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str],
     """
     rows = (labelled.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("key"))
             .agg(F.first("text").alias("text"), *(F.max(F.col(c).cast("int")).alias(c) for c in categories)))
-    total = labelled.where("text IS NOT NULL").count()
+    total = labelled.where("text IS NOT NULL").select(F.xxhash64("text")).distinct().count()
     per_million = min(1_000_000, int(1_000_000 * max_rows / max(1, total)) + 1)
     rows = rows.where(F.pmod("key", F.lit(1_000_000)) < per_million)
 
@@ -211,7 +211,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are not toxic, with all their columns."""
-    chain = corpus_chain(docs, read_corpus(spark, folder, "labels"))
-    return (score_toxicity(docs, chain, keep=tuple(docs.columns))
-            .where(F.col("p_toxic") < THRESHOLD).select(*docs.columns))
+    """The documents that are not toxic, with all their columns, whatever these are called.
+
+    Null and empty texts stay.  Repeated rows stay or go together.
+    """
+    chain, plain = corpus_chain(docs, read_corpus(spark, folder, "labels")), numbered(docs)
+    return (score_toxicity(plain, chain, keep=tuple(plain.columns))
+            .where(F.col("p_toxic") < THRESHOLD).select(*plain.columns).toDF(*docs.columns))

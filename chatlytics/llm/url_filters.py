@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
-HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/:?#@\s]+)"
+HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#@\s]*\]|[^/:?#@\s\[]+)"
 PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*(/[^?#]*)"
 
 
@@ -40,6 +40,12 @@ def url_patterns(url: Column) -> Column:
         F.array_distinct(F.concat(domains, F.filter(folders, lambda p: p != host))))
 
 
+def listed_pattern(entry: Column) -> Column:
+    """A list entry with its host in lower case; paths are compared as they are."""
+    host = F.substring_index(entry, "/", 1)
+    return F.concat(F.lower(host), F.substring(entry, F.length(host) + 1, F.length(entry)))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn dated changes (``pattern``, ``changed_at``, ``action``) into intervals.
 
@@ -50,7 +56,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     """
     known = (changes.where(F.col("pattern").isNotNull() & F.col("changed_at").isNotNull()
                            & F.col("action").isin(BLOCK, ALLOW, REMOVE))
-             .groupBy(F.lower(F.trim("pattern")).alias("pattern"), "changed_at")
+             .groupBy(listed_pattern(F.trim("pattern")).alias("pattern"), "changed_at")
              .agg(F.max("action").alias("action")))
     following = Window.partitionBy("pattern").orderBy("changed_at")
     return (known.select("pattern", "action", F.col("changed_at").alias("valid_from"),

@@ -1,20 +1,23 @@
 """Tokens, pieces, languages, toxicity and benchmark items on made-up texts with odd rows."""
 
 import itertools
+import math
 import os
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from chatlytics.llm.decontamination import find_benchmark_items
-from chatlytics.llm.language_id import fit_language_model, identify_language
+from chatlytics.llm.language_id import PieceLattice, _log_probabilities, fit_language_model, identify_language
 from chatlytics.llm.sentencepiece_codec import PieceCodec, decode_texts, encode_texts
 from chatlytics.llm.token_counts import VOCABULARY, TokenCounter, count_tokens
 from chatlytics.llm.toxicity import fit_toxicity_chain, score_toxicity
 
 ODD = ["", " ", "aaaaaaa aaaa", "ΑΣ ΟΔΟΣ", "İstanbul", "<|endoftext|> hi<|startoftext|>x", "áb", "don't we'LL",
-       "x y\x85z﻿q", "٣٤ ½ 漢字かな", "👩‍👩‍👧 ok", "ab" * 2000, "\x00\x01", "a  b ▁ c", "\n\ttab "]
+       "x y\x85z﻿q", "٣٤ ½ 漢字かな", "👩‍👩‍👧 ok", "ab" * 2000, "\x00\x01", "a  b ▁ c", "\n\ttab ", "\ua7cb\ua7dc Ꟛ", "\U0010fffe▁ \U0010fffe"]
 
 
 def table(spark, texts):
@@ -59,14 +62,31 @@ def test_long_stretches_are_committed_early():
     assert codec.decode([i for p in parts for i in p]) == text[1:]
 
 
+def test_word_probability_sums_all_segmentations():
+    """Also for words much longer than any piece, whose probability no double can hold."""
+    lattice = PieceLattice()
+    table = np.random.default_rng(2).random((lattice.size + 1, 2)) * 1e-3
+    words = ["▁the", "▁nations", "▁漢字é", "▁" + "inter" * 7, "▁" + "nation" * 200]
+    found = _log_probabilities(lattice.spans(words), np.array([len(w) for w in words]), table, lattice.longest)
+    assert np.isfinite(found).all() and found[-1].max() < -1000
+    for word, logs in zip(words[:-1], found):
+        for language in range(2):
+            mass = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                pieces = [(start, lattice.ids.get(word[start:end], lattice.size if end == start + 1 else None))
+                          for start in range(max(0, end - lattice.longest), end)]
+                mass.append(sum(mass[start] * Fraction(table[p, language]) for start, p in pieces if p is not None))
+            assert logs[language] == pytest.approx(math.log(mass[-1].numerator) - math.log(mass[-1].denominator))
+
+
 def test_languages_of_unseen_texts(spark):
     rnd = random.Random(1)
     words = {"aa": ["kato", "mira", "lopu", "tesik"], "bb": ["schwert", "brecht", "strumpf", "knacht"]}
     rows = [(i, " ".join(rnd.choices(words[k], k=20)), k) for i, k in enumerate(["aa", "bb"] * 20)]
-    docs = spark.createDataFrame([*rows, (98, None, "aa"), (99, "12 !", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (97, "½ ² 12", "aa"), (98, None, "aa"), (99, "12 !", None)], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in identify_language(docs, fit_language_model(docs.where("doc_id < 20"))).collect()}
     assert all(found[i]["lang_pred"] == k for i, _, k in rows)
-    assert found[98]["lang_pred"] == found[99]["lang_pred"] == "und"
+    assert found[97]["lang_pred"] == found[98]["lang_pred"] == found[99]["lang_pred"] == "und"
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
