@@ -51,3 +51,23 @@ def member_report(messages: DataFrame, pairs: DataFrame) -> DataFrame:
             .select(*MEMBER, "name", "messages", "active_days", F.coalesce("written", zero).alias("written"),
                     F.coalesce("received", zero).alias("received"), "partner",
                     F.row_number().over(rank).cast("int").alias("rank")))
+
+
+def member_retention(messages: DataFrame) -> DataFrame:
+    """Of the members who first wrote in one month, how many wrote in each later month.
+
+    Each cohort has a row for every month up to the chat's latest, also when
+    nobody of it wrote.
+    """
+    active = (messages.where((F.col("type") == "message") & F.col("sender_id").isNotNull())
+              .select(*MEMBER, F.trunc(F.to_date("date"), "month").alias("month")).distinct())
+    joined = active.groupBy(*MEMBER).agg(F.min("month").alias("cohort"))
+    sizes = joined.groupBy("chat_id", "cohort").agg(F.count("*").alias("size"))
+    latest = active.groupBy("chat_id").agg(F.max("month").alias("latest"))
+    counts = active.join(joined, MEMBER).groupBy("chat_id", "cohort", "month").agg(F.count("*").alias("active"))
+    months = (sizes.join(latest, "chat_id")
+              .withColumn("month", F.explode(F.sequence("cohort", "latest", F.expr("INTERVAL 1 MONTH")))))
+    wrote = F.coalesce("active", F.lit(0).cast("bigint"))
+    return (months.join(counts, ["chat_id", "cohort", "month"], "left")
+            .select("chat_id", "cohort", F.months_between("month", "cohort").cast("int").alias("months"), "size",
+                    wrote.alias("active"), (wrote / F.col("size")).alias("share")))

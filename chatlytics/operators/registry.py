@@ -141,12 +141,3 @@ def process_batches(records: DataFrame, transform=None) -> DataFrame:
     default transform keeps each batch's channel forwards.
     """
     return (transform or batch_forwards)(batches(records))
-
-
-def process_batches_pandas(records: DataFrame, fn, schema) -> DataFrame:
-    """Apply a caller's pandas function to the records, Arrow batch by batch.
-
-    ``fn`` takes and returns a pandas DataFrame and must treat rows
-    independently (chunks follow Spark partitions, not landed batches).
-    """
-    return batches(records).mapInPandas(lambda chunks: (fn(pdf) for pdf in chunks), schema)

@@ -210,22 +210,22 @@ def thread_text(threads: DataFrame, messages: DataFrame,
     smallest (depth, id) among members that have text.
 
     Only a has-text flag travels with the membership rows; the (possibly long)
-    text is joined once per thread, for the chosen member alone.
+    text is joined once per thread, for the chosen member alone.  Repeated rows
+    are identical, so it is enough to drop repeats of the flags and of the
+    threads, never of whole texts.
     """
-    texts = recent_messages(messages, cutoff, ["chat_id", "id", "text", "text_parts"],
-                            deduplicated).select("chat_id", "id", text_value().alias("text_key"),
-                                                 text_is_list().alias("is_list"))
-    has_text = texts.where(F.col("text_key").isNotNull()).select("chat_id", "id",
-                                                                 F.lit(True).alias("has_text"))
+    texts = (messages.where(F.col("date") >= ntz(cutoff))
+             .select("chat_id", "id", text_value().alias("text_key"), text_is_list().alias("is_list"))
+             .where(F.col("text_key").isNotNull()))
+    has_text = texts.select("chat_id", "id", F.lit(True).alias("has_text"))
+    has_text = has_text if deduplicated else has_text.distinct()
     pick = (threads.join(has_text, MESSAGE_KEY, "left")
             .groupBy("chat_id", "root")
             .agg(F.count("*").alias("size"),
                  F.min(F.when(F.col("has_text"), F.struct("depth", "id"))).alias("first")))
     pick = pick.select("chat_id", "root", "size", F.col("first.id").alias("id"))
-    # The chosen member always has text, so rows without it never cross the
-    # shuffle of this join.
-    return (pick.join(texts.where(F.col("text_key").isNotNull()), MESSAGE_KEY, "left")
-            .select("chat_id", "root", "size", "text_key", "is_list"))
+    found = pick.join(texts, MESSAGE_KEY, "left").select("chat_id", "root", "size", "text_key", "is_list")
+    return found if deduplicated else found.dropDuplicates(["chat_id", "root"])
 
 
 def first_thread_per_text(summary: DataFrame) -> DataFrame:

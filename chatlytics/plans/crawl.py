@@ -3,7 +3,7 @@
 State lives in a folder of append-only tables:
 
 * ``forwards/``           forward records of visited channels, by hash bucket and channel;
-* ``resolutions/``        each looked-up origin with its status;
+* ``resolutions/``        each looked-up origin with its status at the time of the run;
 * ``deny_list/``          channel ids found private;
 * ``crawl_visits/``       visit-log rows, one run number per crawl;
 * ``crawl_checkpoints/``  registry rows written after each channel's records.
@@ -26,15 +26,13 @@ from ..storage import append_new, read_or_empty
 from ..tables import read_table
 from .registry import DEFAULT_RUN_TS
 
-RESOLUTION_SCHEMA = ("channel_id bigint, status string, error string, username string, "
-                     "title string")
-
 
 def record_resolutions(spark: SparkSession, resolved: DataFrame, denied: DataFrame,
-                       store: str) -> DataFrame:
-    """Append resolutions and newly private ids; return this run's resolutions, one per channel."""
+                       store: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Append resolutions with their time, and newly private ids; return this run's resolutions, one per channel."""
     resolved = cut_lineage(resolved, "resolved")
-    append_new(resolved, f"{store}/resolutions", ["channel_id", "status"])
+    append_new(resolved.withColumn("resolved_at", R.run_timestamp(run_ts)), f"{store}/resolutions",
+               ["channel_id", "status", "resolved_at"])
     private = (resolved.where(F.col("status") == "private").select("channel_id")
                .join(denied.select("channel_id"), "channel_id", "left_anti"))
     append_new(private, f"{store}/deny_list", ["channel_id"])
@@ -63,7 +61,7 @@ def forward_crawl(records: DataFrame, catalog: DataFrame, deny_lines: DataFrame,
 
     # Every origin looked up from a visited channel, with its status.
     looked_up = sources.join(ids, "channel_id", "left_semi")
-    record_resolutions(spark, N.resolve_channels(looked_up, catalog), denied, store)
+    record_resolutions(spark, N.resolve_channels(looked_up, catalog), denied, store, run_ts)
 
     # Visit log: this crawl's run number is reused on a rerun with the same run_ts.
     ts = R.run_timestamp(run_ts)

@@ -24,6 +24,20 @@ def member_report_job(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTO
     return spark.read.parquet(f"{out}/members")
 
 
+def member_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many members of each monthly cohort write in later months."""
+    return M.member_retention(read_table(spark, base, "discussion_messages"))
+
+
+MEMBER_RETENTION_SQL = """WITH a AS (SELECT DISTINCT chat_id, sender_id, CAST(date_trunc('month', date) AS DATE) AS month
+  FROM discussion_messages WHERE type = 'message' AND sender_id IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY chat_id, sender_id) AS cohort, max(month) OVER (PARTITION BY chat_id) AS latest FROM a),
+s AS (SELECT chat_id, cohort, latest, count(DISTINCT sender_id) AS size FROM c GROUP BY ALL),
+g AS (SELECT *, unnest(range(0, CAST(date_diff('month', cohort, latest) AS BIGINT) + 1)) AS months FROM s)
+SELECT g.chat_id, g.cohort, CAST(g.months AS INT) AS months, size, count(c.sender_id) AS active, count(c.sender_id) / size AS share
+FROM g LEFT JOIN c ON c.chat_id = g.chat_id AND c.cohort = g.cohort AND date_diff('month', c.cohort, c.month) = g.months
+GROUP BY g.chat_id, g.cohort, g.months, size"""
+
 MEMBER_REPORT_JOB_SQL = """WITH m AS (
   SELECT DISTINCT chat_id, id, date, sender, sender_id, reply_to_message_id FROM discussion_messages
   WHERE date >= TIMESTAMP '2022-01-01 00:00:00' AND sender_id IS NOT NULL),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, authors, threads
+from ..operators import activity, authors, threads, timelines
 from ..tables import read_table
 from ..operators.common import DEFAULT_CUTOFF
 
@@ -77,6 +77,16 @@ def thread_depths(spark: SparkSession, base: str) -> DataFrame:
     return threads.thread_depths(reply_threads(spark, base))
 
 
+def thread_timelines(spark: SparkSession, base: str) -> DataFrame:
+    """How each discussion unfolded."""
+    return timelines.thread_timelines(reply_threads(spark, base), _group(spark, base))
+
+
+def shared_links(spark: SparkSession, base: str) -> DataFrame:
+    """Websites that each discussion group links to."""
+    return timelines.shared_links(_group(spark, base))
+
+
 def daily_activity(spark: SparkSession, base: str) -> DataFrame:
     """Messages per group and calendar day since the cutoff."""
     return activity.daily_activity(_group(spark, base))
@@ -180,6 +190,31 @@ SELECT t.chat_id, count(*) FILTER (WHERE t.depth = 0) AS threads,
   min(t.root) FILTER (WHERE t.depth = mx.max_depth) AS deepest_root
 FROM threads t JOIN mx USING (chat_id) GROUP BY t.chat_id, mx.max_depth"""
 
+THREAD_TIMELINES_SQL = "WITH RECURSIVE" + _WALK + """,
+details AS (SELECT DISTINCT chat_id, id, date, sender_id, reply_to_message_id AS parent FROM discussion_messages
+  WHERE date >= TIMESTAMP '2022-01-01 00:00:00'),
+m AS (SELECT t.chat_id, t.root, t.id, d.date, d.sender_id, d.parent,
+    row_number() OVER (PARTITION BY t.chat_id, t.root, t.id = t.root ORDER BY d.date) AS place,
+    count(*) OVER (PARTITION BY t.chat_id, t.root, t.id = t.root) AS size
+  FROM threads t JOIN details d USING (chat_id, id)),
+answers AS (SELECT b.chat_id, b.root, b.id, count(*) AS n FROM m a JOIN m b
+    ON a.chat_id = b.chat_id AND a.root = b.root AND a.parent = b.id AND a.id <> b.id WHERE b.id <> b.root GROUP BY b.chat_id, b.root, b.id
+  QUALIFY row_number() OVER (PARTITION BY b.chat_id, b.root ORDER BY n DESC, b.id) = 1)
+SELECT m.chat_id, m.root, min(date) FILTER (m.id = m.root) AS started_at, count(*) FILTER (m.id <> m.root) AS replies,
+  count(DISTINCT sender_id) FILTER (m.id <> m.root) AS participants, min(date) FILTER (m.id <> m.root) AS first_reply_at,
+  min(date) FILTER (m.id <> m.root AND 2 * place >= size) AS half_at, max(date) FILTER (m.id <> m.root) AS last_reply_at,
+  any_value(a.id) AS top_reply_id
+FROM m LEFT JOIN answers a ON a.chat_id = m.chat_id AND a.root = m.root GROUP BY m.chat_id, m.root"""
+
+SHARED_LINKS_SQL = r"""WITH m AS (SELECT DISTINCT ON (chat_id, id) chat_id, id, date, sender_id, text_parts FROM discussion_messages
+  WHERE date >= TIMESTAMP '2022-01-01 00:00:00'),
+p AS (SELECT chat_id, id, date, sender_id, unnest(text_parts) AS part FROM m),
+s AS (SELECT *, regexp_replace(regexp_replace(regexp_replace(lower(part.text), '^https?://', ''), '[/?#:].*$', '', 's'), '^www\.', '') AS site
+  FROM p WHERE part.type IN ('link', 'text_link'))
+SELECT chat_id, site, count(*) AS links, count(DISTINCT id) AS messages, count(DISTINCT sender_id) AS members,
+  arg_min(id, {'d': date, 'i': id}) AS first_id, arg_min({'s': sender_id}, {'d': date, 'i': id}).s AS first_sender_id
+FROM s WHERE contains(site, '.') AND NOT regexp_matches(site, '[@\s\p{Z}]') GROUP BY chat_id, site"""
+
 _DAY = """WITH recent AS (
   SELECT DISTINCT chat_id, id, date FROM discussion_messages
   WHERE date >= TIMESTAMP '2022-01-01 00:00:00'),

@@ -117,3 +117,11 @@ def test_append_forwards_round_trip(spark, fmt):
     back = reader.format(fmt).load(path)
     got = sorted((r.channel_id, r.id, r.from_channel_id, r.channel_post) for r in back.collect())
     assert got == [(1, 10, 123, 5), (1, 12, 9, 1), (2, 11, 7, None)]
+
+
+def test_lists_from_text_files(spark, tmp_path):
+    from chatlytics.sources import lists
+    (tmp_path / "deny.txt").write_text("12\n 13.0 \n\n12\n")
+    (tmp_path / "stop.txt").write_text("The\n\n il \nThe\n")
+    assert sorted(r[0] for r in lists.read_deny_list_file(spark, str(tmp_path / "deny.txt")).collect()) == [12, 13]
+    assert sorted(r[0] for r in lists.read_stopword_file(spark, str(tmp_path / "stop.txt")).collect()) == ["", " il ", "The"]
