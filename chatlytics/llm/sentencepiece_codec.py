@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .batches import numbered, read_corpus, text_slices
+from .batches import read_corpus, text_slices
 from .pieces import SPACE, load_pieces
 
 # Distinct chunks whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 UNREACHED = float("-inf")
@@ -142,24 +142,29 @@ def shared_codec(path: str | None) -> PieceCodec:
     return PieceCodec(path)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str | None = None, checked: bool = False) -> DataFrame:
     """``docs`` with ``piece_ids``, the piece ids of each whole ``text``.
 
-    All other columns are kept; an input column named ``piece_ids`` is
-    replaced.  Null and empty texts get an empty list.
+    With ``checked`` each text's ids are also decoded, and ``round_trip`` says
+    whether they give exactly that text.  All other columns are kept; input
+    columns with these names are replaced.  Null and empty texts get an empty list.
     """
     from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-    rows = docs.drop("piece_ids")
+    rows = docs.drop("piece_ids", *(["round_trip"] if checked else []))
     schema = to_arrow_schema(rows.schema).append(pa.field("piece_ids", pa.list_(pa.int32())))
+    schema = schema.append(pa.field("round_trip", pa.bool_())) if checked else schema
 
     def run(batches):
         codec = shared_codec(vocabulary)
         for batch, texts in text_slices(batches):
             packed = [codec.encode_bytes(t or "") for t in texts]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
+            columns = [*batch.columns, pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))]
+            if checked:
+                columns.append(pa.array([codec.decode(np.frombuffer(p, np.int32).tolist()) == (t or "")
+                                         for p, t in zip(packed, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
@@ -190,12 +195,9 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    docs = read_corpus(spark, folder, "documents").select(
-        "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    encoded = encode_texts(docs).select("doc_id", "text_key", "piece_ids")
-    return decode_texts(encoded).select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-        (F.xxhash64("decoded") == F.col("text_key")).alias("round_trip"))
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(docs, checked=True).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -204,8 +206,4 @@ def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Null and empty texts have no pieces.  Repeated rows are encoded each.  Input
     columns with one of the two names are replaced; all others are kept.
     """
-    kept = docs.drop("piece_ids", "round_trip")
-    plain = numbered(kept)
-    exact = F.coalesce(F.col("text"), F.lit("")) == F.col("decoded")
-    return (decode_texts(encode_texts(plain)).withColumn("round_trip", exact)
-            .select(*plain.columns, "piece_ids", "round_trip").toDF(*kept.columns, "piece_ids", "round_trip"))
+    return encode_texts(docs, checked=True)

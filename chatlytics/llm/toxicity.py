@@ -20,13 +20,14 @@ from .batches import map_texts, numbered, read_corpus, text_slices
 # Labelled texts the models are fitted on, about; chosen by a hash of their text.
 TRAINING_ROWS = 24_000
 FOLDS = 4
-# Marks kept per category, and the log-likelihood ratio each needs at least.
+# Marks that a model of one category may have by default, and the log-likelihood
+# ratio each needs at least.
 MARKS = 2_000
 LEAST_EVIDENCE = 20.0
 THRESHOLD = 0.5
 STEPS = 300
 PENALTY = 0.3
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 STEMS = range(3, 8)
 
@@ -132,10 +133,11 @@ class ToxicityChain:
 
 
 def fit_toxicity_chain(labelled: DataFrame, categories: list[str],
-                       max_rows: int = TRAINING_ROWS) -> ToxicityChain:
+                       max_rows: int = TRAINING_ROWS, max_marks: int = MARKS) -> ToxicityChain:
     """Fit a chain on ``text`` and one 0/1 column per category, in chain order.
 
-    About ``max_rows`` distinct texts are used, chosen by a hash of the text.
+    About ``max_rows`` distinct texts are used, chosen by a hash of the text, and
+    of each category's marks the ``max_marks`` with the strongest evidence.
     Rows without a text are left out; a null label only leaves its row out of
     that category.  Of copies of one text the highest labels count.
     """
@@ -172,7 +174,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str],
         term = lambda seen, rate: F.when(seen > 0, seen * F.log(seen / (F.col("n") * rate))).otherwise(0.0)
         evidence = 2 * (term(hits, share) + term(misses, 1 - share))
         best = (marks.where((hits > F.col("n") * share) & (evidence >= LEAST_EVIDENCE))
-                .orderBy(F.desc(evidence), "mark").limit(MARKS))
+                .orderBy(F.desc(evidence), "mark").limit(max_marks))
         chosen |= {r["mark"] for r in best.select("mark").collect()}
     names = sorted(chosen)
     number = {m: i for i, m in enumerate(names)}
