@@ -61,7 +61,7 @@ def add_to_index(records: DataFrame, store: str) -> None:
     gone = W.message_words(edited.select(*KEY, F.col("old.message").alias("message")))
     (words.select("word", F.lit(1).alias("change")).unionByName(gone.select("word", F.lit(-1).alias("change")))
      .groupBy("word").agg(F.sum("change").alias("messages")).write.parquet(f"{folder}/dictionary"))
-    append_in_buckets(fresh.drop("old"), f"{folder}/texts", "channel_id", ["id"])
+    append_in_buckets(fresh.drop("old"), f"{folder}/texts", "channel_id", ["id"], own_folders=False)
     spark.createDataFrame([(folder.rsplit("/", 1)[1],)], "batch string").coalesce(1).write.mode("append").parquet(f"{store}/batches")
 
 
