@@ -35,10 +35,14 @@ def record_hash() -> F.Column:
     return F.xxhash64(F.to_json(F.struct("*")))
 
 
-def archive_view(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive as stored: the earliest-fetched row per (channel_id, id)."""
+def archive_view(spark: SparkSession, archive: str, columns: list[str] | None = None) -> DataFrame:
+    """The archive as stored: the earliest-fetched row per (channel_id, id).
+
+    Name the ``columns`` wanted besides the key: Spark reads and shuffles all that
+    are picked together, even if only some are selected afterwards.
+    """
     stored = read_or_empty(spark, archive, ARCHIVE_SCHEMA)
-    cols = [c for c in stored.columns if c not in H.KEY]
+    cols = columns or [c for c in stored.columns if c not in H.KEY]
     return (stored.groupBy(*H.KEY)
             .agg(F.min_by(F.struct(*cols), F.col("fetched_at")).alias("r"))
             .select(*H.KEY, "r.*"))
@@ -69,9 +73,12 @@ def archive_ingest(records: DataFrame, catalog: DataFrame, registry: DataFrame,
                    run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Archive records, register new channels and advance checkpoints."""
     spark = records.sparkSession
+    # The stored files are listed here, before the batch adds its own.  Every valid
+    # record's message is archived afterwards, so the new files, one or more for each
+    # channel, needn't be read back for the bookkeeping.
+    before = read_or_empty(spark, f"{store}/archive", "channel_id bigint, id bigint")
     path = archive_records(records, store)
-    # Channel bookkeeping needs only the keys: two pruned columns, one aggregate.
-    marks = (read_or_empty(spark, path, "channel_id bigint, id bigint").groupBy("channel_id")
+    marks = (before.unionByName(H.valid_records(records).select(*H.KEY)).groupBy("channel_id")
              .agg((F.max("id") + 1).alias("max_offset")).persist())
     channels = marks.select("channel_id")
     registered = registry.select("channel_id").unionByName(
@@ -86,7 +93,7 @@ def archive_ingest(records: DataFrame, catalog: DataFrame, registry: DataFrame,
                    R.run_timestamp(run_ts).alias("last_download_date"), "max_offset"))
     append_new(nxt, f"{store}/crawl_checkpoints", ["channel_id", "max_offset"])
     marks.unpersist()
-    return archive_view(spark, path).select("channel_id", "id", "date", "message", "fetched_at")
+    return archive_view(spark, path, ["date", "message", "fetched_at"])
 
 
 def archive_ingest_job(spark: SparkSession, base: str, run_ts: str = DEFAULT_RUN_TS,

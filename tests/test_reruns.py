@@ -117,3 +117,22 @@ def test_a_changed_status_gives_one_resolution_per_channel(spark, tmp_path):
         resolved = spark.createDataFrame([(1, status, None, None, "a"), (2, "private", None, None, None)], schema)
         found = record_resolutions(spark, resolved, denied, str(tmp_path)).orderBy("channel_id").collect()
         assert [(r.channel_id, r.status) for r in found] == [(1, status), (2, "private")]
+
+
+def test_archive_reads_back_only_what_it_returns(spark):
+    """Checkpoints follow the highest id of all batches, and the result leaves the other stored columns alone."""
+    from chatlytics.plans import archive
+    from chatlytics.schemas import API_RECORD_WITH_CHANNEL, REGISTRY_SCHEMA
+    from tests.test_network import record
+
+    catalog = spark.createDataFrame([(5, "Five", "ok"), (6, "Six", "ok")], "channel_id long, title string, status string")
+    registry_rows = spark.createDataFrame([], REGISTRY_SCHEMA)
+    store = tempfile.mkdtemp(prefix="archive-")
+    for ids in ([(5, 8), (5, 9), (6, 1)], [(5, 3), (6, 2), (6, None)]):
+        batch = spark.createDataFrame([record(*key) for key in ids], API_RECORD_WITH_CHANNEL)
+        found = archive.archive_ingest(batch, catalog, registry_rows, store)
+    assert sorted((r.channel_id, r.id) for r in found.collect()) == [(5, 3), (5, 8), (5, 9), (6, 1), (6, 2)]
+    offsets = read_or_empty(spark, f"{store}/crawl_checkpoints", REGISTRY_SCHEMA)
+    assert sorted((r.channel_id, r.max_offset) for r in offsets.collect()) == [(5, 10), (6, 2), (6, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "message" in plan and "entities" not in plan and "reactions" not in plan
