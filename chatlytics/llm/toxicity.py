@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import map_texts, numbered, read_corpus, text_slices
+from .repeats import written
 
 # Labelled texts the models are fitted on, about; chosen by a hash of their text.
 TRAINING_ROWS = 24_000
@@ -140,12 +141,18 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str],
     of each category's marks the ``max_marks`` with the strongest evidence.
     Rows without a text are left out; a null label only leaves its row out of
     that category.  Of copies of one text the highest labels count.
+
+    ``labelled`` may have the texts' hashes as ``key``.  If it comes from a join, add
+    them before: then only the hashes and the chosen texts are shuffled.
     """
-    rows = (labelled.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("key"))
-            .agg(F.first("text").alias("text"), *(F.max(F.col(c).cast("int")).alias(c) for c in categories)))
-    total = labelled.where("text IS NOT NULL").select(F.xxhash64("text")).distinct().count()
+    if "key" not in labelled.columns:
+        labelled = labelled.withColumn("key", F.xxhash64("text"))
+    labelled = labelled.where("text IS NOT NULL")
+    rows = labelled.groupBy("key").agg(
+        F.first("text").alias("text"), *(F.max(F.col(c).cast("int")).alias(c) for c in categories))
+    total = labelled.select("key").distinct().count()
     per_million = min(1_000_000, int(1_000_000 * max_rows / max(1, total)) + 1)
-    rows = rows.where(F.pmod("key", F.lit(1_000_000)) < per_million)
+    rows = written(rows.where(F.pmod("key", F.lit(1_000_000)) < per_million), "training-texts")
 
     def count(batches):
         for batch, texts in text_slices(batches):
@@ -162,8 +169,9 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str],
                 names=["mark", "n", *(f"n{i}" for i in range(len(categories)))])
 
     fields = ", ".join(f"n{i} long" for i in range(len(categories)))
-    marks = (rows.select("text", *categories).mapInArrow(count, f"mark string, n long, {fields}")
-             .groupBy("mark").agg(*(F.sum(c).alias(c) for c in ["n", *(f"n{i}" for i in range(len(categories)))])))
+    marks = written(rows.select("text", *categories).mapInArrow(count, f"mark string, n long, {fields}")
+                    .groupBy("mark").agg(*(F.sum(c).alias(c) for c in ["n", *(f"n{i}" for i in range(len(categories)))])),
+                    "marks")
     sizes = rows.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
     chosen: set[str] = set()
     for i, category in enumerate(categories):
@@ -200,7 +208,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, keep: tuple[str, ...]
 
 def corpus_chain(docs: DataFrame, labels: DataFrame) -> ToxicityChain:
     """The chain for the corpus: first whether a text is junk, then whether it is toxic."""
-    labelled = docs.select("doc_id", "text").join(
+    labelled = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(
         labels.select("doc_id", (F.col("quality") == 0).cast("int").alias("junk"), "toxic"), "doc_id")
     return fit_toxicity_chain(labelled, ["junk", "toxic"])
 

@@ -4,12 +4,14 @@ import itertools
 import math
 import os
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from chatlytics.llm import toxicity
 from chatlytics.llm.decontamination import find_benchmark_items
 from chatlytics.llm.language_id import PieceLattice, _log_probabilities, fit_language_model, identify_language
 from chatlytics.llm.sentencepiece_codec import PieceCodec, decode_texts, encode_texts
@@ -144,3 +146,15 @@ def test_short_and_unspaced_benchmark_items(spark):
         spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
         spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
     assert found == {(0, 0, 0), (2, 1, 2), (0, 2, 0), (1, 2, 0), (3, 2, 0), (4, 5, 0)}
+
+
+def test_labels_meet_hashes_of_texts_not_texts(spark, monkeypatch):
+    """Sizing the sample must not shuffle every text."""
+    joined = []
+    monkeypatch.setattr(toxicity, "fit_toxicity_chain", lambda labelled, categories: joined.append(labelled))
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    toxicity.corpus_chain(docs, spark.createDataFrame([(1, 0, True)], "doc_id long, quality int, toxic boolean"))
+    keys = joined[0].where("text IS NOT NULL").select("key").distinct()
+    plan = keys._jdf.queryExecution().optimizedPlan().toString()
+    below_join = plan[plan.index("Join"):]
+    assert re.search(r"Project \[doc_id#\d+L?, xxhash64\(text#\d+, 42\) AS key#\d+L?\]", below_join)
