@@ -38,6 +38,8 @@ LEAST_REST = 2 * LEAST_SHARED
 # Every task knows the counts of at most so many words; those of rarer ones come with the texts.
 FREQUENT_WORDS = 1 << 18
 DRAWS = 1 << 16
+# Longs of the bitmap by which every task tells texts that are needed again from most others.
+BITMAP = 1 << 18
 RARE = "doc_id long, rare array<struct<word: long, weight: float>>"
 
 
@@ -218,7 +220,7 @@ def _compare(weights: WordWeights):
 def contested_shingles(texts: DataFrame, contested: DataFrame, weights: WordWeights) -> DataFrame:
     """New, finer buckets for texts whose band buckets still hold several classes.
 
-    ``contested`` has ``id``, ``class_id`` and ``central``.  With its shingles in order
+    ``contested`` has ``id``, ``class_id``, ``central`` and ``samples``.  With its shingles in order
     of how few contested texts have them, a text must share one of its first with
     every text that is similar enough: those after them weigh too little.  Texts
     of one family thus part by their own changes, not by what all have in common.
@@ -256,6 +258,32 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(mixed, "bucket")
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, and some others.
+
+    Ids are hashed to the bits of a bitmap of limited size that every task gets, so
+    that a join with ``ids`` needn't shuffle all rows to find a few.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(BITMAP * 64))
+    place, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, int(bit % 64))")
+    bitmap = ids.withColumn("bit", bit).groupBy(place.alias("place")).agg(F.bit_or(mask).alias("bits"))
+    return (rows.withColumn("bit", bit).withColumn("place", place).join(F.broadcast(bitmap), "place")
+            .where(F.col("bits").bitwiseAND(mask) != 0).drop("bit", "place", "bits"))
+
+
+def similar_links(texts: DataFrame, pairs: DataFrame, weights: WordWeights) -> DataFrame:
+    """The ``pairs`` of ids ``a`` and ``b`` whose texts are similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Without this, a few pairs would send all texts over the network.
+    texts = texts.join(wanted, "id", "left_semi")
+    return (pairs.join(texts.select(F.col("id").alias("a"), "text", F.col("rare").alias("ra")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other"), F.col("rare").alias("rb")), "b")
+            .select("a", "b", "text", "other",
+                    F.concat(*(F.coalesce(r, F.array()) for r in ("ra", "rb"))).alias("rare"))
+            .mapInArrow(_compare(weights), "a long, b long, similarity double")
+            .where(F.col("similarity") >= SIMILARITY).select("a", "b"))
+
+
 def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights, rare: DataFrame) -> DataFrame:
     """Classes of the documents whose text is similar enough to another text: ``id``, ``class_id``.
 
@@ -272,40 +300,34 @@ def similar_classes(docs: DataFrame, signatures: DataFrame, weights: WordWeights
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(buckets.join(crowded, "bucket"), "shared")
     # The text that others were copied from shares its bands with the most texts.
-    central = shared.groupBy("id").agg(F.sum("n").alias("central"))
+    central = shared.groupBy("id").agg(F.sum("n").alias("central")).join(signatures.select("id", "samples"), "id")
     members = written(shared.drop("n").join(central, "id").withColumns(
         {"class_id": F.col("id"), "rest": F.lit(1.0), "total": F.lit(1.0)}), "members")
-    texts = written(docs.select(F.col("doc_id").alias("id"), "text")
-                        .join(members.select("id").distinct(), "id")
-                        .join(signatures.select("id", "samples"), "id")
+    met = members.select("id").distinct()
+    texts = written(likely_among(docs.select(F.col("doc_id").alias("id"), "text"), met).join(met, "id")
                         .join(rare.withColumnRenamed("doc_id", "id"), "id", "left"), "texts")
-    links, leaders = None, 1
+    shared_weight = F.least(F.expr("m.rest * m.total"), F.expr("l.rest * l.total"))
+    agreement = F.expr(" + ".join(f"int(m.samples[{i}] = l.samples[{i}])" for i in range(SAMPLES)))
+    classes, leaders = spark.createDataFrame([], "id long, class_id long"), 1
     while True:
         order = Window.partitionBy("bucket").orderBy(F.desc("rest"), F.desc("central"), "id")
         lead = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= leaders)
-        shared_weight = F.least(F.expr("m.rest * m.total"), F.expr("l.rest * l.total"))
-        pairs = (members.alias("m").join(lead.alias("l"), "bucket").where("m.class_id <> l.class_id")
-                 .where(shared_weight >= F.expr("m.total + l.total") * LEAST_SHARED)
-                 .select(F.least("m.id", "l.id").alias("a"), F.greatest("m.id", "l.id").alias("b")).distinct())
-        agreeing = (pairs.join(texts.select(F.col("id").alias("a"), F.col("samples").alias("sa")), "a")
-                    .join(texts.select(F.col("id").alias("b"), F.col("samples").alias("sb")), "b")
-                    .where(F.size(F.filter(F.zip_with("sa", "sb", lambda x, y: x == y), lambda x: x))
-                           >= LEAST_AGREEMENT).select("a", "b"))
-        found = written(agreeing.join(texts.select(F.col("id").alias("a"), "text", F.col("rare").alias("ra")), "a")
-                            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other"),
-                                               F.col("rare").alias("rb")), "b")
-                            .select("a", "b", "text", "other",
-                                    F.concat(*(F.coalesce(r, F.array()) for r in ("ra", "rb"))).alias("rare"))
-                            .mapInArrow(_compare(weights), "a long, b long, similarity double")
-                            .where(F.col("similarity") >= SIMILARITY), "links")
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links).withColumnRenamed("component", "class_id")
+        pairs = written(members.alias("m").join(lead.alias("l"), "bucket").where("m.class_id <> l.class_id")
+                        .where(shared_weight >= F.expr("m.total + l.total") * LEAST_SHARED)
+                        .where(agreement >= LEAST_AGREEMENT)
+                        .select(F.least("m.id", "l.id").alias("a"), F.greatest("m.id", "l.id").alias("b")).distinct(),
+                        "pairs")
         # The leaders have met everyone.
-        left = (members.drop("class_id").join(lead.select("bucket", "id"), ["bucket", "id"], "left_anti")
-                .join(classes, "id", "left").withColumn("class_id", F.coalesce("class_id", "id")))
+        left = members.join(lead.select("bucket", "id"), ["bucket", "id"], "left_anti")
+        links = None if pairs.isEmpty() else written(similar_links(texts, pairs, weights), "links")
+        if links is not None and not links.isEmpty():
+            known = classes.where("id <> class_id").select(F.col("id").alias("a"), F.col("class_id").alias("b"))
+            classes = connected_components(links.unionByName(known)).withColumnRenamed("component", "class_id")
+            left = (left.drop("class_id").join(classes, "id", "left")
+                    .withColumn("class_id", F.coalesce("class_id", "id")))
         left = in_mixed_buckets(left)
         if leaders == 1:
-            contested = written(left.select("id", "class_id", "central").distinct(), "contested")
+            contested = written(left.select("id", "class_id", "central", "samples").distinct(), "contested")
             left = in_mixed_buckets(written(contested_shingles(texts, contested, weights), "finer"))
         path, seen = write_counted(left, "members", rows=F.count(F.lit(1)))
         if not seen["rows"]:

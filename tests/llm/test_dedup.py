@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from chatlytics.llm import near_dedup
-from chatlytics.llm.near_dedup import SIMILARITY, Shingler, near_duplicates, word_rarity
+from chatlytics.llm.near_dedup import SIMILARITY, Shingler, likely_among, near_duplicates, word_rarity
 from chatlytics.llm.substring_dedup import cut_repeated_passages, earlier_passages, remove_earlier_passages
 from chatlytics.llm.suffix_dedup import remove_repeated_strings
 
@@ -117,6 +117,26 @@ def test_classes_of_families_match_brute_force(spark, monkeypatch, frequent):
     assert [r["class_id"] for r in near_duplicates(docs).orderBy("doc_id").collect()] == classes
 
 
+def test_classes_are_merged_only_after_new_links(spark, monkeypatch):
+    """Made-up texts of one bucket: two near copies, and others that are too far from all."""
+    rnd = random.Random(8)
+    base = [f"t{rnd.randrange(5000)}" for _ in range(300)]
+    edited = lambda places: " ".join(f"n{rnd.randrange(10**6)}" if i in places else w for i, w in enumerate(base))
+    texts = [edited([]), edited([150])] + [edited(range(k, 300, 50)) for k in (5, 15, 25, 35, 45)]
+    merged = []
+    monkeypatch.setattr(near_dedup, "connected_components",
+                        lambda links, merge=near_dedup.connected_components: merged.append(links.count()) or merge(links))
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["class_id"] for r in found.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 5, 6]
+    assert merged == [1]
+
+
+def test_few_texts_are_shuffled_to_find_those_needed(spark):
+    rows, ids = spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 100)
+    found = {r["id"] for r in likely_among(rows, ids).collect()}
+    assert found >= {r["id"] for r in ids.collect()} and len(found) < 1_100
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_strings, remove_earlier_passages, near_duplicates, earlier_passages])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
